@@ -64,8 +64,8 @@ def _rate_piece() -> Column:
 
 
 def _rates_text() -> Column:
-    """Rate pieces of a group joined by ', ' in rate-id order; NULL when none."""
-    return F.expr("listagg(_piece, ', ') WITHIN GROUP (ORDER BY res_id)")
+    """Rate pieces of a group joined by ', ' in rate-id order (equal ids by text); NULL when none."""
+    return F.expr("listagg(_piece, ', ') WITHIN GROUP (ORDER BY res_id, _piece)")
 
 
 # --------------------------------------------------------------------------- listings
