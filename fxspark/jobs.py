@@ -9,18 +9,26 @@ cluster's checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators import integrity
 from fxspark.operators import polls as P
 from fxspark.plans import analytics as A
-from fxspark.plans import feed
+from fxspark.plans import feed, ingest
+from fxspark.session import new_work_dir
+from fxspark.sources import jdbc, landing
+from fxspark.sources.store import append_rates as store_append_rates
+from fxspark.sources.store import append_requests as store_append_requests
+from fxspark.sources.store import read_stored, table_counts, write_new_version
 from fxspark.sources.tables import (
     read_polls_table,
     read_purge_requests,
     read_requests,
     read_responses,
     read_tracked,
+    table_path,
     target_list,
 )
 
@@ -153,3 +161,121 @@ def dedupe_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.validate_polls(read_polls_table(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- integrity
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.constraint_violations(*_log(spark, tables_dir))
+
+
+def _purged_store(spark: SparkSession, tables_dir: str) -> str:
+    """Purge the listed requests and their rates; both tables are rewritten in one run.
+
+    The stored tables are copied into a store, then both are rewritten without
+    the purged rows into a new version, rates and requests together.
+    """
+    requests, responses = _log(spark, tables_dir)
+    purge = read_purge_requests(spark, tables_dir)
+    kept_requests, kept_responses = integrity.cascade_delete(requests, responses, purge)
+    out = new_work_dir(spark, "purge")
+    write_new_version(kept_requests, kept_responses, out, "purge")
+    return out
+
+
+def cascade_delete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_stored(spark, _purged_store(spark, tables_dir), "requests")
+
+
+def cascade_delete_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_stored(spark, _purged_store(spark, tables_dir), "responses")
+
+
+# --------------------------------------------------------------------------- feed reports
+
+
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.poll_outcomes(*_polls(spark, tables_dir))
+
+
+def poll_errors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.poll_errors_daily(_outcomes(spark, tables_dir))
+
+
+def missing_currency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.missing_currency_daily(_outcomes(spark, tables_dir))
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_outages(_outcomes(spark, tables_dir))
+
+
+def polls_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.polls_latest_rates(_outcomes(spark, tables_dir))
+
+
+def polls_daily_rate_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.polls_daily_rate_trends(_outcomes(spark, tables_dir))
+
+
+def polls_daily_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.polls_daily_success_rate(_outcomes(spark, tables_dir))
+
+
+def polls_currency_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.polls_currency_stability(_outcomes(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- storage
+
+
+def ingest_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all polls in a fresh store as one backfill batch; the request log as stored."""
+    polls, targets = _polls(spark, tables_dir)
+    store = new_work_dir(spark, "ingest")
+    return ingest.ingest_polls(spark, polls, targets, store, "backfill")
+
+
+def read_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    polls, _quarantine = landing.read_polls(spark, table_path(tables_dir, "polls"), "parquet")
+    return polls
+
+
+def read_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_counts(*_log(spark, tables_dir))
+
+
+def append_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the request log to an empty store as one batch, twice; the log as stored."""
+    store = new_work_dir(spark, "append_requests")
+    requests = read_requests(spark, tables_dir)
+    for _ in range(2):
+        store_append_requests(requests, store, "batch-1")
+    return read_stored(spark, store, "requests")
+
+
+def append_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the rate table to an empty store as one batch, twice; the table as stored."""
+    store = new_work_dir(spark, "append_rates")
+    responses = read_responses(spark, tables_dir)
+    for _ in range(2):
+        store_append_rates(responses, store, "batch-1")
+    return read_stored(spark, store, "responses")
+
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def jdbc_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy both tables to an in-process Derby database and read them back in id ranges.
+
+    The in-memory database lives as long as this process, which is where the
+    returned DataFrame is evaluated; a deployment passes its own JDBC URL to
+    ``fxspark.sources.jdbc.copy_tables``.
+    """
+    url = f"jdbc:derby:memory:fx_{uuid.uuid4().hex};create=true"
+    requests, responses = _log(spark, tables_dir)
+    parts = spark.sparkContext.defaultParallelism
+    back_requests, _back_responses = jdbc.copy_tables(spark, requests, responses, url, parts, DERBY_DRIVER)
+    return back_requests

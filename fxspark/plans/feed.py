@@ -1,0 +1,138 @@
+"""Reports on the feed itself, straight from landed polls.
+
+These take the per-poll outcomes of ``fxspark.operators.polls.poll_outcomes``
+(one row per distinct poll) and answer reliability questions: which failures
+dominate, which currencies go missing, and when the feed gave nothing usable.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fxspark.operators.polls import requests_from_outcomes, responses_from_outcomes
+from fxspark.plans import analytics as A
+
+DEFAULT_GAP = dt.timedelta(minutes=60)
+
+
+def poll_errors_daily(outcomes: DataFrame) -> DataFrame:
+    """Per day of the outcome and error message, how many polls failed."""
+    return (
+        outcomes.where(F.col("status") == "error")
+        .groupBy(F.to_date("outcome_time").alias("date"), "error_message")
+        .agg(F.count(F.lit(1)).alias("polls"))
+        .orderBy(F.col("date").asc_nulls_last(), F.col("polls").desc())
+    )
+
+
+def missing_currency_daily(outcomes: DataFrame) -> DataFrame:
+    """Per day and target currency, how many replies reporting success lacked it."""
+    exploded = outcomes.select(F.to_date("outcome_time").alias("date"), F.inline("missing"))
+    return (
+        exploded.groupBy("date", "currency_code", "position")
+        .agg(F.count(F.lit(1)).alias("polls_missing"))
+        .orderBy("date", "position")
+    )
+
+
+def _hour_index(ts):
+    """Whole hours since the epoch of a zone-less timestamp."""
+    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
+
+
+def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+    """Periods longer than ``gap`` between consecutive successful polls.
+
+    One row per pair of consecutive success instants more than ``gap`` apart,
+    with the number of other polls strictly between them.  No row before the
+    first or after the last success.
+
+    No step orders all polls in one task.  Success instants are collapsed and
+    bucketed by day: consecutive pairs inside a day come from a window over
+    that day, and the pair that crosses into the next non-empty day from a
+    window over one summary row per day.  Failed polls are then matched to the
+    outages by an equi-join on the hour they fall in (each outage lists the
+    hours it spans), a range join that adaptive execution can broadcast or
+    split when one hour is hot, and counted with partial aggregation.
+    """
+    ok = (
+        outcomes.where(F.col("status") == "success")
+        .select(F.col("outcome_time").alias("t"))
+        .where(F.col("t").isNotNull())
+        .distinct()
+        .withColumn("day", F.to_date("t"))
+    )
+    inside = (
+        ok.withColumn("next_t", F.lead("t").over(Window.partitionBy("day").orderBy("t")))
+        .where(F.col("next_t").isNotNull())
+        .select("t", "next_t")
+    )
+    days = ok.groupBy("day").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    across = (
+        days.withColumn("next_t", F.lead("first_t").over(Window.orderBy("day")))
+        .where(F.col("next_t").isNotNull())
+        .select(F.col("last_t").alias("t"), "next_t")
+    )
+    micros = F.unix_micros(F.col("next_t").cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp"))
+    gaps = (
+        inside.unionByName(across)
+        .withColumn("_us", micros)
+        .where(F.col("_us") > F.lit(int(gap.total_seconds() * 1_000_000)))
+        .select(F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"), "_us")
+    )
+
+    gap_hours = gaps.select(
+        "gap_start",
+        "gap_end",
+        F.explode(F.sequence(_hour_index(F.col("gap_start")), _hour_index(F.col("gap_end")))).alias("_hour"),
+    )
+    failed = (
+        outcomes.where(F.col("status") != "success")
+        .select(F.col("outcome_time").alias("t"))
+        .where(F.col("t").isNotNull())
+        .withColumn("_hour", _hour_index(F.col("t")))
+    )
+    counts = (
+        failed.join(gap_hours, "_hour")
+        .where((F.col("t") > F.col("gap_start")) & (F.col("t") < F.col("gap_end")))
+        .groupBy("gap_start", "gap_end")
+        .agg(F.count(F.lit(1)).alias("failed_polls"))
+    )
+    return (
+        gaps.join(counts, ["gap_start", "gap_end"], "left")
+        .select(
+            "gap_start",
+            "gap_end",
+            F.floor(F.col("_us") / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"),
+            F.coalesce(F.col("failed_polls"), F.lit(0)).cast("bigint").alias("failed_polls"),
+        )
+        .orderBy("gap_start")
+    )
+
+
+# --------------------------------------------------------------------------- polls to analytics
+
+
+def tables_from_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The request log and rate table that ingest would store for these polls."""
+    return requests_from_outcomes(outcomes), responses_from_outcomes(outcomes)
+
+
+def polls_latest_rates(outcomes: DataFrame) -> DataFrame:
+    return A.latest_rates(*tables_from_outcomes(outcomes))
+
+
+def polls_daily_rate_trends(outcomes: DataFrame) -> DataFrame:
+    return A.daily_rate_trends(*tables_from_outcomes(outcomes))
+
+
+def polls_daily_success_rate(outcomes: DataFrame) -> DataFrame:
+    requests, _ = tables_from_outcomes(outcomes)
+    return A.daily_success_rate_settled(requests)
+
+
+def polls_currency_stability(outcomes: DataFrame) -> DataFrame:
+    return A.currency_stability(*tables_from_outcomes(outcomes))
