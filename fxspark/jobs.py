@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxspark.operators import integrity
 from fxspark.operators import polls as P
@@ -22,6 +23,7 @@ from fxspark.sources import jdbc, landing
 from fxspark.sources.store import append_rates as store_append_rates
 from fxspark.sources.store import append_requests as store_append_requests
 from fxspark.sources.store import read_stored, table_counts, write_new_version
+from fxspark.streaming import feed as stream
 from fxspark.sources.tables import (
     read_polls_table,
     read_purge_requests,
@@ -279,3 +281,70 @@ def jdbc_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = spark.sparkContext.defaultParallelism
     back_requests, _back_responses = jdbc.copy_tables(spark, requests, responses, url, parts, DERBY_DRIVER)
     return back_requests
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def _stream_ingest_store(spark: SparkSession, tables_dir: str, views: tuple[str, ...]) -> str:
+    """Stream the landed polls of ``tables_dir`` into a fresh store until all are processed."""
+    _, targets = _polls(spark, tables_dir)
+    run = new_work_dir(spark, "stream")
+    store, checkpoint = f"{run}/store", f"{run}/checkpoint"
+    polls = stream.read_poll_stream(spark, table_path(tables_dir, "polls"))
+    query = stream.start_ingest(polls, targets, store, checkpoint, views=views, available_now=True)
+    query.awaitTermination()
+    return store
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_stored(spark, _stream_ingest_store(spark, tables_dir, ()), "requests")
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_STATUS_COUNTS,))
+    return stream.read_view(spark, store, stream.VIEW_STATUS_COUNTS)
+
+
+def stream_daily_rate_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_DAILY_RATE_TRENDS,))
+    return stream.read_view(spark, store, stream.VIEW_DAILY_RATE_TRENDS)
+
+
+def stream_daily_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_DAILY_SUCCESS_RATE,))
+    return stream.read_view(spark, store, stream.VIEW_DAILY_SUCCESS_RATE)
+
+
+def stream_poll_errors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_POLL_ERRORS_DAILY,))
+    return stream.read_view(spark, store, stream.VIEW_POLL_ERRORS_DAILY)
+
+
+def stream_missing_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_MISSING_CURRENCIES,))
+    return stream.read_view(spark, store, stream.VIEW_MISSING_CURRENCIES)
+
+
+def stream_poll_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_QUARANTINE,))
+    return stream.read_view(spark, store, stream.VIEW_QUARANTINE)
+
+
+def _stream_aggregate(spark: SparkSession, tables_dir: str, start) -> DataFrame:
+    _, targets = _polls(spark, tables_dir)
+    run = new_work_dir(spark, "stream")
+    output, checkpoint = f"{run}/output", f"{run}/checkpoint"
+    polls = stream.read_poll_stream(spark, table_path(tables_dir, "polls"))
+    start(polls, targets, output, checkpoint, available_now=True).awaitTermination()
+    return spark.read.parquet(output)
+
+
+def stream_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_aggregate(spark, tables_dir, stream.start_latest_rates).orderBy(
+        F.col("currency_code").asc_nulls_last()
+    )
+
+
+def stream_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_aggregate(spark, tables_dir, stream.start_feed_health).where(F.col("poll_id").isNotNull())

@@ -43,6 +43,7 @@ Targets = Sequence[tuple[str, int]]
 POLL_COLUMNS = [f.name for f in POLLS_SCHEMA.fields]
 
 _TARGET_TYPE = "array<struct<currency_code:string,position:int>>"
+_RATES_TYPE = "array<struct<position:int,currency_code:string,rate:decimal(16,8)>>"
 
 # Messages the service logs, by failure.
 MSG_NO_API_KEY = "API key is not configured"
@@ -310,6 +311,19 @@ def poll_outcomes(polls: DataFrame, targets: Targets, as_of: dt.datetime | str =
     return with_ids(typed, as_of)
 
 
+def landing_outcomes(polls: DataFrame, targets: Targets, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """``poll_outcomes`` without collapsing repeated landings: one row per landed record.
+
+    For streams, where each micro-batch is decided on its own; copies of a
+    poll give identical rows, so idempotent consumers need no state for them.
+    """
+    decided = with_outcome(polls, targets).select(
+        "poll_id", "started_at", "finished_at", "status", "error_message", "present", "missing"
+    )
+    typed = decided.withColumn("rates", typed_rates(F.col("present"))).drop("present")
+    return with_ids(typed, as_of)
+
+
 # --------------------------------------------------------------------------- ids and times
 
 
@@ -350,9 +364,8 @@ def extract_rates(outcomes: DataFrame) -> DataFrame:
 
     Columns: poll_id, currency_code, position, rate (NULL when too large).
     """
-    return outcomes.where(F.col("status") == "success").select(
-        "poll_id", F.inline("rates")
-    ).select("poll_id", "currency_code", "position", "rate")
+    kept = F.when(F.col("status") == "success", F.col("rates")).otherwise(F.array().cast(_RATES_TYPE))
+    return outcomes.select("poll_id", F.inline(kept)).select("poll_id", "currency_code", "position", "rate")
 
 
 def missing_currencies(outcomes: DataFrame) -> DataFrame:
@@ -383,14 +396,13 @@ def responses_from_outcomes(outcomes: DataFrame) -> DataFrame:
     """Rate rows of successful polls, all of a poll's rates or none.
 
     A poll one of whose rates does not fit ``decimal(16,8)`` stores no rate
-    and keeps its ``success`` status, as a rolled-back insert would.
+    and keeps its ``success`` status, as a rolled-back insert would.  Rows
+    come from a generator over each poll's own rates, with no filter that the
+    optimizer could push into the decoding below it.
     """
-    storable = outcomes.where(
-        (F.col("status") == "success") & F.forall("rates", lambda r: r["rate"].isNotNull())
-    )
-    return storable.select(
-        "poll_id", "outcome_id", "outcome_time", F.inline("rates")
-    ).select(
+    storable = (F.col("status") == "success") & F.forall("rates", lambda r: r["rate"].isNotNull())
+    kept = F.when(storable, F.col("rates")).otherwise(F.array().cast(_RATES_TYPE))
+    return outcomes.select("poll_id", "outcome_id", "outcome_time", F.inline(kept)).select(
         (F.col("poll_id") * RATE_ID_STRIDE + F.col("position")).alias("id"),
         F.col("outcome_id").alias("request_id"),
         "currency_code",

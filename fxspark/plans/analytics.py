@@ -28,6 +28,9 @@ from fxspark.schemas import DEFAULT_ACTIVITY_AS_OF
 
 HISTORY_LIMIT = 100
 
+REQUEST_COLUMNS = ("id", "timestamp", "request_type", "status", "error_message")
+RESPONSE_COLUMNS = ("id", "request_id", "currency_code", "rate", "timestamp")
+
 
 def _rates(responses: DataFrame) -> DataFrame:
     """Rate rows with names that cannot clash with the request log's."""

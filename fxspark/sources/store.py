@@ -32,13 +32,16 @@ def table_dir(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def create_tables(spark: SparkSession, store: str) -> None:
     """Create both tables if they do not exist yet; safe to repeat."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for table, schema in STORED_SCHEMAS.items():
-        path = jvm.org.apache.hadoop.fs.Path(table_dir(store, table))
-        if path.getFileSystem(conf).exists(path):
+        if path_exists(spark, table_dir(store, table)):
             continue
         empty = spark.createDataFrame([], _with_partitions(schema))
         empty.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_dir(store, table))
@@ -80,6 +83,27 @@ def append_rates(responses: DataFrame, store: str, batch: str) -> None:
     append_batch(responses, store, "responses", batch)
 
 
+def newest_rows(spark: SparkSession, store: str, table: str, limit: int) -> DataFrame:
+    """Rows of the newest date partitions that together hold at least ``limit`` rows.
+
+    Per-date row counts come from Parquet footers, so finding the partitions
+    reads no data; the top-``limit`` rows by time then lie in them.  Rows
+    without a time (the NULL date) always take part.
+    """
+    stored = read_stored(spark, store, table, with_partitions=True)
+    per_date = stored.groupBy("date").count().collect()
+    dated = sorted((r["date"], r["count"]) for r in per_date if r["date"] is not None)
+    cutoff, total = None, sum(r["count"] for r in per_date if r["date"] is None)
+    for date, count in reversed(dated):
+        if total >= limit:
+            break
+        cutoff, total = date, total + count
+    keep = F.col("date").isNull()
+    if cutoff is not None:
+        keep = keep | (F.col("date") >= F.lit(cutoff))
+    return stored.where(keep).select(*STORED_SCHEMAS[table].fieldNames())
+
+
 def table_counts(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Row counts of both tables, repeated rows included: ``(table_name, row_count)``."""
     return requests.agg(F.count(F.lit(1)).alias("row_count")).select(
