@@ -63,6 +63,6 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False) -> None:
     if not ordered:
         a = sorted(a, key=sort_key)
         b = sorted(b, key=sort_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i} differs:\n spark     {x}\n reference {y}"
+        assert x == y, f"row {i} differs:\n spark     {x}\n expected  {y}"
