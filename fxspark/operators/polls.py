@@ -294,13 +294,16 @@ def poll_outcomes(polls: DataFrame, targets: Targets, as_of: dt.datetime | str =
     aggregate's map side folds repeated landings of a hot poll before the
     shuffle.  The outcome is carried as an aggregate value, not a grouping
     key, so later filters on it stay above the aggregate and never copy the
-    decoding expressions into a filter below it.
+    decoding expressions into a filter below it.  Copies of a poll decode
+    alike, so ``max`` picks that one outcome; unlike ``first`` it is
+    deterministic, which lets Spark reuse the shuffle when a query reads the
+    outcomes more than once.
     """
     decided = (
         with_outcome(polls, targets)
         .groupBy("poll_id")
         .agg(
-            F.any_value(
+            F.max(
                 F.struct("started_at", "finished_at", "status", "error_message", "present", "missing")
             ).alias("o"),
             F.count(F.lit(1)).alias("landings"),

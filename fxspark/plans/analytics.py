@@ -208,6 +208,16 @@ def request_rates_brief_summary(requests: DataFrame, responses: DataFrame) -> Da
 # --------------------------------------------------------------------------- rates
 
 
+def rates_of_successful_requests(responses: DataFrame) -> DataFrame:
+    """Rate rows already known to belong to one ``success`` request each, shaped as successful rates.
+
+    Rates built from landed polls are such rows: each references the single
+    outcome row of a successful poll, so joining them to the request log
+    would keep every row once and add nothing but a shuffle.
+    """
+    return _rates(responses).select("res_id", "currency_code", "rate", "rate_timestamp")
+
+
 def latest_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The newest successful rate of each currency.
 
@@ -216,7 +226,11 @@ def latest_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     each task folds its rows to one candidate per currency before the shuffle:
     a currency with most of the history costs no more than any other.
     """
-    ok = successful_rates(requests, responses)
+    return latest_of_rates(successful_rates(requests, responses))
+
+
+def latest_of_rates(ok: DataFrame) -> DataFrame:
+    """``latest_rates`` over successful rates (see ``successful_rates``)."""
     ts = F.col("rate_timestamp")
     newest = F.struct(ts.isNull(), ts, F.col("res_id"))
     return (
@@ -234,7 +248,11 @@ def latest_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def daily_rate_trends(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per currency and day of the rate, mean, extremes and sample count."""
-    ok = successful_rates(requests, responses)
+    return daily_trends_of_rates(successful_rates(requests, responses))
+
+
+def daily_trends_of_rates(ok: DataFrame) -> DataFrame:
+    """``daily_rate_trends`` over successful rates (see ``successful_rates``)."""
     return (
         ok.groupBy("currency_code", F.to_date("rate_timestamp").alias("date"))
         .agg(
@@ -318,7 +336,11 @@ def currency_stability(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
     Volatility is the sample standard deviation of the rate level.
     """
-    ok = successful_rates(requests, responses)
+    return stability_of_rates(successful_rates(requests, responses))
+
+
+def stability_of_rates(ok: DataFrame) -> DataFrame:
+    """``currency_stability`` over successful rates (see ``successful_rates``)."""
     return (
         ok.groupBy("currency_code")
         .agg(

@@ -58,13 +58,12 @@ def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFr
     hours it spans), a range join that adaptive execution can broadcast or
     split when one hour is hot, and counted with partial aggregation.
     """
-    ok = (
-        outcomes.where(F.col("status") == "success")
-        .select(F.col("outcome_time").alias("t"))
-        .where(F.col("t").isNotNull())
-        .distinct()
-        .withColumn("day", F.to_date("t"))
-    )
+    # Every branch below starts from this one projection, so Spark computes
+    # the per-poll outcomes once and reuses that shuffle in each branch.
+    marks = outcomes.select(
+        F.col("outcome_time").alias("t"), (F.col("status") == "success").alias("is_ok")
+    ).where(F.col("t").isNotNull())
+    ok = marks.where(F.col("is_ok")).select("t").distinct().withColumn("day", F.to_date("t"))
     inside = (
         ok.withColumn("next_t", F.lead("t").over(Window.partitionBy("day").orderBy("t")))
         .where(F.col("next_t").isNotNull())
@@ -89,12 +88,7 @@ def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFr
         "gap_end",
         F.explode(F.sequence(_hour_index(F.col("gap_start")), _hour_index(F.col("gap_end")))).alias("_hour"),
     )
-    failed = (
-        outcomes.where(F.col("status") != "success")
-        .select(F.col("outcome_time").alias("t"))
-        .where(F.col("t").isNotNull())
-        .withColumn("_hour", _hour_index(F.col("t")))
-    )
+    failed = marks.where(~F.col("is_ok")).select("t").withColumn("_hour", _hour_index(F.col("t")))
     counts = (
         failed.join(gap_hours, "_hour")
         .where((F.col("t") > F.col("gap_start")) & (F.col("t") < F.col("gap_end")))
@@ -121,12 +115,22 @@ def tables_from_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return requests_from_outcomes(outcomes), responses_from_outcomes(outcomes)
 
 
+def _ok_rates(outcomes: DataFrame) -> DataFrame:
+    """Successful rates of the rate table built from polls.
+
+    Every rate built from a poll references the one outcome row of that
+    successful poll, so these are exactly the rates that ``latest_rates`` and
+    its siblings would keep after joining the built request log.
+    """
+    return A.rates_of_successful_requests(responses_from_outcomes(outcomes))
+
+
 def polls_latest_rates(outcomes: DataFrame) -> DataFrame:
-    return A.latest_rates(*tables_from_outcomes(outcomes))
+    return A.latest_of_rates(_ok_rates(outcomes))
 
 
 def polls_daily_rate_trends(outcomes: DataFrame) -> DataFrame:
-    return A.daily_rate_trends(*tables_from_outcomes(outcomes))
+    return A.daily_trends_of_rates(_ok_rates(outcomes))
 
 
 def polls_daily_success_rate(outcomes: DataFrame) -> DataFrame:
@@ -135,4 +139,4 @@ def polls_daily_success_rate(outcomes: DataFrame) -> DataFrame:
 
 
 def polls_currency_stability(outcomes: DataFrame) -> DataFrame:
-    return A.currency_stability(*tables_from_outcomes(outcomes))
+    return A.stability_of_rates(_ok_rates(outcomes))
