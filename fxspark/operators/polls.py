@@ -76,7 +76,7 @@ def targets_column(targets: Targets) -> Column:
 # --------------------------------------------------------------------------- decoding
 
 
-def with_reply(polls: DataFrame) -> DataFrame:
+def with_reply(polls: DataFrame, replies_only: bool = False) -> DataFrame:
     """Add the decoded reply fields that the outcome rules need.
 
     Adds ``is_json``, ``is_object``, ``result``, ``error_type``,
@@ -84,9 +84,16 @@ def with_reply(polls: DataFrame) -> DataFrame:
     (a JSON null ``error-type``, as opposed to the string ``"null"``) and
     ``_cr``, the ``conversion_rates`` member as a Variant.  The body is parsed
     once; members are found by key in the Variant, without building maps.
+    With ``replies_only``, bodies are parsed only for polls without a
+    transport error and with HTTP 200, the only ones whose outcome depends on
+    the body; the fields are NULL for the rest.
     """
     body = F.col("body")
-    staged = polls.withColumn("_v", json_value(body))
+    parsed = json_value(body)
+    if replies_only:
+        replied = F.col("transport_error").isNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))
+        parsed = F.when(replied, parsed)
+    staged = polls.withColumn("_v", parsed)
     v = F.col("_v")
     is_object = v.isNotNull() & (body_edge(body, True) == "{")
     staged = staged.withColumns(
@@ -188,7 +195,7 @@ def with_outcome(polls: DataFrame, targets: Targets) -> DataFrame:
     is looked up by key in the parsed reply; its text is the exact number
     (``0.9100`` reads ``0.91``), so rates keep every written digit.
     """
-    decoded = with_reply(polls)
+    decoded = with_reply(polls, replies_only=True)
     rate_object = F.when(F.col("rates_state") == "object", F.col("_cr"))
     keyed = decoded.withColumn("_cr", rate_object).withColumn("_t", _target_lookup(targets)).drop("_cr")
     split = keyed.withColumns(
@@ -467,19 +474,18 @@ def feed_health(polls: DataFrame, targets: Targets) -> DataFrame:
 
     The newest poll has the greatest ``finished_at`` (a missing time counts
     only when all are missing), ties to the greater ``poll_id``.  A global
-    ``max_by`` keeps one candidate per task before the single final merge.
+    ``max_by`` keeps one candidate landing per task before the single final
+    merge, and only the chosen landing's reply is decoded.
     """
-    classified = with_outcome(polls, targets)
     newest_key = F.struct(F.col("finished_at").isNotNull(), F.col("finished_at"), F.col("poll_id"))
-    picked = classified.agg(
-        F.max_by(
-            F.struct("poll_id", "finished_at", "status", "error_message"), newest_key
-        ).alias("p")
-    )
-    return picked.where(F.col("p").isNotNull()).select(
-        (F.col("p.status") == "success").alias("healthy"),
-        F.col("p.poll_id").alias("poll_id"),
-        F.col("p.finished_at").alias("finished_at"),
-        F.col("p.status").alias("status"),
-        F.col("p.error_message").alias("error_message"),
+    newest = polls.agg(F.max_by(F.struct(*POLL_COLUMNS), newest_key).alias("p")).where(
+        F.col("p").isNotNull()
+    ).select("p.*")
+    classified = with_outcome(newest, targets)
+    return classified.select(
+        (F.col("status") == "success").alias("healthy"),
+        "poll_id",
+        "finished_at",
+        "status",
+        "error_message",
     )
