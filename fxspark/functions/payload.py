@@ -34,7 +34,7 @@ NUMERIC_TEXT = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 RATES_STATES = ("absent", "null", "object", "other")
 
 
-def _edge(body: Column, first: bool) -> Column:
+def edge_char(body: Column, first: bool) -> Column:
     """First (or last) character of the body outside JSON whitespace."""
     ws = F.lit(_JSON_WS)
     if first:
@@ -49,8 +49,8 @@ def json_value(body: Column) -> Column:
     after it; a body that opens a container must also close it last.
     """
     v = F.try_parse_json(body)
-    first = _edge(body, True)
-    last = _edge(body, False)
+    first = edge_char(body, True)
+    last = edge_char(body, False)
     closed = (
         F.when(first == "{", last == "}")
         .when(first == "[", last == "]")

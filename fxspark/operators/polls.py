@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.payload import (
+    edge_char,
     is_numeric_text,
     json_value,
     member,
     raw_rate_map,
     variant_text,
 )
-from fxspark.functions.payload import _edge as body_edge
 from fxspark.functions.text import mask_api_key, text_or_none
 from fxspark.functions.times import ntz_literal
 from fxspark.schemas import (
@@ -95,7 +95,7 @@ def with_reply(polls: DataFrame, replies_only: bool = False) -> DataFrame:
         parsed = F.when(replied, parsed)
     staged = polls.withColumn("_v", parsed)
     v = F.col("_v")
-    is_object = v.isNotNull() & (body_edge(body, True) == "{")
+    is_object = v.isNotNull() & (edge_char(body, True) == "{")
     staged = staged.withColumns(
         {
             "is_json": v.isNotNull(),

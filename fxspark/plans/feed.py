@@ -134,8 +134,8 @@ def polls_daily_rate_trends(outcomes: DataFrame) -> DataFrame:
 
 
 def polls_daily_success_rate(outcomes: DataFrame) -> DataFrame:
-    requests, _ = tables_from_outcomes(outcomes)
-    return A.daily_success_rate_settled(requests)
+    """Daily share of polls that succeeded: settled request rows built from polls, one per poll."""
+    return A.daily_success_rate_settled(requests_from_outcomes(outcomes))
 
 
 def polls_currency_stability(outcomes: DataFrame) -> DataFrame:
