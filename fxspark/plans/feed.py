@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.operators.polls import requests_from_outcomes, responses_from_outcomes
+from fxspark.functions.times import ntz_micros
 from fxspark.plans import analytics as A
 
 DEFAULT_GAP = dt.timedelta(minutes=60)
@@ -38,9 +39,14 @@ def missing_currency_daily(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _micros_between(start, end):
+    """Microseconds from ``start`` to ``end``, both zone-less; no session time zone is involved."""
+    return ntz_micros(end) - ntz_micros(start)
+
+
 def _hour_index(ts):
     """Whole hours since the epoch of a zone-less timestamp."""
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
+    return F.floor(ntz_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
 
 
 def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
@@ -75,7 +81,7 @@ def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFr
         .where(F.col("next_t").isNotNull())
         .select(F.col("last_t").alias("t"), "next_t")
     )
-    micros = F.unix_micros(F.col("next_t").cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp"))
+    micros = _micros_between(F.col("t"), F.col("next_t"))
     gaps = (
         inside.unionByName(across)
         .withColumn("_us", micros)
