@@ -78,3 +78,12 @@ def target_list(tracked: DataFrame) -> list[tuple[str, int]]:
     if bad:
         raise ValueError(f"target positions must lie in 1..{RATE_ID_STRIDE}: {bad}")
     return targets
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register every table of ``tables_dir`` as a temporary view under its own name, for ad hoc SQL."""
+    names = []
+    for name in TABLE_SCHEMAS:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    return names
