@@ -348,3 +348,7 @@ def stream_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream_aggregate(spark, tables_dir, stream.start_feed_health).where(F.col("poll_id").isNotNull())
+
+
+def rate_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rate_jumps(*_log(spark, tables_dir))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.decimals import exact_mean, percent_2dp, rate_text
 from fxspark.functions.times import as_datetime, ntz_literal
+from fxspark.plans.sequence import previous_rows
 from fxspark.schemas import DEFAULT_ACTIVITY_AS_OF
 
 HISTORY_LIMIT = 100
@@ -331,6 +332,47 @@ def rate_change(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return _rate_change_rows(pairs)
 
 
+DEFAULT_JUMP_PERCENT = 5
+
+
+def rate_jumps(
+    requests: DataFrame, responses: DataFrame, threshold_percent: float = DEFAULT_JUMP_PERCENT
+) -> DataFrame:
+    """Consecutive successful rates of a currency that move by more than ``threshold_percent``.
+
+    Rates of a currency are taken in time order (a NULL time first, ties by
+    rate id, then rate); each rate is compared with the one before it.  A
+    pair is listed when the exact change exceeds the threshold in either
+    direction, or when the earlier rate is 0, where no percentage exists.
+    Such jumps are how a corrupted value (zero, negative, 99999999.99999999)
+    or a feed switching sources shows.  The ordering never puts a whole
+    currency in one task (see ``fxspark.plans.sequence``).
+    """
+    ok = successful_rates(requests, responses)
+    seq = previous_rows(
+        ok,
+        keys=["currency_code"],
+        order=["rate_timestamp", "res_id", "rate"],
+        values=[],
+        day=F.to_date("rate_timestamp"),
+    ).where(F.col("prev_res_id").isNotNull())
+    ratio, pct = _percentage_change(F.col("rate"), F.col("prev_rate"))
+    limit = F.lit(threshold_percent).cast("decimal(20,6)") / F.lit(100)
+    jumped = (F.col("prev_rate") == 0) | (F.abs(ratio) > limit)
+    return (
+        seq.where(jumped)
+        .select(
+            "currency_code",
+            F.col("prev_rate_timestamp").alias("previous_time"),
+            F.col("rate_timestamp").alias("current_time"),
+            F.col("prev_rate").alias("previous_rate"),
+            F.col("rate").alias("current_rate"),
+            pct.alias("change_percent"),
+        )
+        .orderBy(F.col("currency_code").asc_nulls_last(), F.col("current_time").asc_nulls_first())
+    )
+
+
 def currency_stability(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per currency, count, mean, volatility and range, most stable first.
 
