@@ -35,11 +35,16 @@ RATES_STATES = ("absent", "null", "object", "other")
 
 
 def edge_char(body: Column, first: bool) -> Column:
-    """First (or last) character of the body outside JSON whitespace."""
+    """First (or last) character of the body outside JSON whitespace.
+
+    Most bodies neither start nor end with whitespace, so the character at
+    the edge is read directly and the body is trimmed only when it is blank.
+    """
     ws = F.lit(_JSON_WS)
-    if first:
-        return F.substring(F.ltrim(body, ws), 1, 1)
-    return F.substring(F.rtrim(body, ws), -1, 1)
+    pos = 1 if first else -1
+    raw = F.substring(body, pos, 1)
+    trimmed = F.ltrim(body, ws) if first else F.rtrim(body, ws)
+    return F.when(raw.isin(*_JSON_WS), F.substring(trimmed, pos, 1)).otherwise(raw)
 
 
 def json_value(body: Column) -> Column:
