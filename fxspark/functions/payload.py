@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 _JSON_WS = " \t\n\r"
 _WS = "[ \\t\\n\\r]*"
 
+# The member name as it appears in the body (a regular expression).
+_RATES_NAME = '"conversion_rates"'
+
 # Raw text of a flat "conversion_rates" object: no nested objects or arrays.
 _RATES_OBJECT = '"conversion_rates"' + _WS + ":" + _WS + "(\\{[^{}\\[\\]]*\\})"
 
@@ -86,12 +89,18 @@ def _unescape(quoted_inner: Column) -> Column:
     return F.when(F.instr(quoted_inner, "\\") > 0, decoded).otherwise(quoted_inner)
 
 
-def raw_rate_map(body: Column, variant_map: Column) -> Column:
+def raw_rate_map(body: Column, rates_variant: Column) -> Column:
     """The ``conversion_rates`` object as ``map<string,string>`` of values as written.
 
-    ``variant_map`` is the same object read through the Variant.  Keys are
+    ``rates_variant`` is the same member read through the Variant.  Keys are
     decoded (``"\\u0045UR"`` is ``EUR``); string values lose their quotes,
     numbers keep their text, JSON null becomes NULL.
+
+    The raw object is taken when the body names ``"conversion_rates"`` exactly
+    once and that member's value is a flat object (no nested objects or
+    arrays); inside JSON strings the name cannot match, as its quotes are
+    escaped there.  Otherwise the map is built from the Variant, whose number
+    text is normalised.
     """
     obj = F.regexp_extract(body, _RATES_OBJECT, 1)
     keys = F.regexp_extract_all(obj, F.lit(_PAIR), 1)
@@ -103,11 +112,11 @@ def raw_rate_map(body: Column, variant_map: Column) -> Column:
             v != "null", v
         ),
     )
-    consistent = (F.size(keys) == F.size(variant_map)) & (
-        F.array_sort(dkeys) == F.array_sort(F.map_keys(variant_map))
-    )
+    named_once = F.size(F.split(body, _RATES_NAME, -1)) == 2
+    raw = (obj != "") & named_once
+    variant_map = F.try_variant_get(rates_variant, "$", "map<string,variant>")
     from_variant = F.transform_values(variant_map, lambda _k, x: _variant_value_text(x))
-    return F.when(consistent, F.map_from_arrays(dkeys, dvals)).otherwise(from_variant)
+    return F.when(raw, F.map_from_arrays(dkeys, dvals)).otherwise(from_variant)
 
 
 def is_numeric_text(text: Column) -> Column:

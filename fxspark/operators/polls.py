@@ -125,13 +125,9 @@ def with_reply(polls: DataFrame, replies_only: bool = False) -> DataFrame:
 
 def with_payload(polls: DataFrame) -> DataFrame:
     """``with_reply`` plus ``rates``: the rate object as a map of value texts as written."""
-    staged = with_reply(polls).withColumn(
-        "_crmap",
-        F.when(F.col("rates_state") == "object", F.try_variant_get(F.col("_cr"), "$", "map<string,variant>")),
-    )
-    return staged.withColumn(
-        "rates", F.when(F.col("rates_state") == "object", raw_rate_map(F.col("body"), F.col("_crmap")))
-    ).drop("_cr", "_crmap")
+    return with_reply(polls).withColumn(
+        "rates", F.when(F.col("rates_state") == "object", raw_rate_map(F.col("body"), F.col("_cr")))
+    ).drop("_cr")
 
 
 def decode_payload(polls: DataFrame) -> DataFrame:

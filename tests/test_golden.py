@@ -221,3 +221,21 @@ def test_cascade_delete(tables, spark):
     kept_req, kept_res = integrity.cascade_delete(requests, responses, purge)
     assert sorted(r["id"] for r in kept_req.collect()) == [1, 3, 4, 5, 6, 7, 8, 9, 10]
     assert sorted(r["id"] for r in kept_res.collect()) == [13, 14, 19, 21, 24]
+
+
+def test_decode_payload_rate_maps(spark):
+    at = T(2026, 1, 1)
+    bodies = [
+        '{"result": "success", "conversion_rates": {"\\u0045UR": 0.9100, "GBP": "0.80", "X": null, "T": true}}',
+        '{"result": "success", "conversion_rates": {"EUR": 0.9100, "N": {"a": 1}}}',
+        '{"conversion_rates": {"EUR": 1}, "meta": {"conversion_rates": {"GBP": 2}}}',
+        '{"meta": {"conversion_rates": {"GBP": 2}}}',
+        '{"result": 5, "error-type": {"x": [1, 2]}, "conversion_rates": [1]}',
+    ]
+    df = spark.createDataFrame([poll(i, at, at, b) for i, b in enumerate(bodies)], POLLS_SCHEMA)
+    got = {r["poll_id"]: r for r in P.decode_payload(df).collect()}
+    assert got[0]["rates"] == {"EUR": "0.9100", "GBP": "0.80", "X": None, "T": "true"}
+    assert got[1]["rates"] == {"EUR": "0.91", "N": '{"a":1}'}
+    assert got[2]["rates"] == {"EUR": "1"} and got[2]["result"] is None
+    assert (got[3]["rates_state"], got[3]["rates"]) == ("absent", None)
+    assert (got[4]["result"], got[4]["error_type"], got[4]["rates_state"]) == ("5", '{"x":[1,2]}', "other")
