@@ -61,18 +61,6 @@ MSG_BAD_RATE = "Error processing API response: invalid rate value"
 MSG_NO_TARGETS = "No target currencies found in API response"
 
 
-def targets_column(targets: Targets) -> Column:
-    """The target list as an array literal of ``(currency_code, position)``."""
-    if not targets:
-        return F.array().cast(_TARGET_TYPE)
-    return F.array(
-        *[
-            F.struct(F.lit(code).alias("currency_code"), F.lit(int(pos)).alias("position"))
-            for code, pos in targets
-        ]
-    )
-
-
 # --------------------------------------------------------------------------- decoding
 
 
@@ -188,8 +176,9 @@ def with_outcome(polls: DataFrame, targets: Targets) -> DataFrame:
     targets that are keys of the rate object, with their value text (empty
     unless the poll succeeded), and ``missing`` as ``array<struct<currency_code,
     position>>`` of targets absent from a reply that reports success.  A value
-    is looked up by key in the parsed reply; its text is the exact number
-    (``0.9100`` reads ``0.91``), so rates keep every written digit.
+    is looked up by key in the parsed reply; a number's text there carries
+    its exact value (``0.9100`` reads ``0.91``), so no digit is lost before
+    rounding to 8 decimals.
     """
     decoded = with_reply(polls, replies_only=True)
     rate_object = F.when(F.col("rates_state") == "object", F.col("_cr"))
