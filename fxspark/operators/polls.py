@@ -309,8 +309,13 @@ def poll_outcomes(polls: DataFrame, targets: Targets, as_of: dt.datetime | str =
 def landing_outcomes(polls: DataFrame, targets: Targets, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """``poll_outcomes`` without collapsing repeated landings: one row per landed record.
 
-    For streams, where each micro-batch is decided on its own; copies of a
-    poll give identical rows, so idempotent consumers need no state for them.
+    For stateful stream aggregations, where collapsing landings would keep a
+    state row per poll; copies of a poll give identical rows, so idempotent
+    consumers (``max_by``) need no state for them.  Without the per-poll
+    aggregate there is no barrier between the decoding projections and their
+    consumer, so consumers should read the rate rows (``responses_from_outcomes``),
+    whose message and status keep each decoded field shared; reading only the
+    ``missing`` list this way lets the optimizer inline the parse many times.
     """
     decided = with_outcome(polls, targets).select(
         "poll_id", "started_at", "finished_at", "status", "error_message", "present", "missing"

@@ -56,11 +56,16 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 
 @pytest.mark.parametrize(
-    "name", ["build_responses", "extract_rates", "poll_errors_daily", "polls_daily_rate_trends", "polls_latest_rates"]
+    "name",
+    [
+        "build_responses", "build_requests", "extract_rates", "missing_currencies", "classify_outcome",
+        "decode_payload", "feed_health", "poll_errors_daily", "missing_currency_daily", "polls_daily_rate_trends",
+        "polls_latest_rates", "polls_daily_success_rate", "polls_currency_stability",
+    ],
 )
 def test_poll_decoding_runs_once_per_row(spark, sf0001, name):
     text = optimized_text(getattr(jobs, name)(spark, sf0001))
-    assert text.count("parseJson") == 1, name
+    assert text.count("parseJson(body") == 1, name
 
 
 def test_outages_reuse_the_decoded_polls(spark, sf0001):
@@ -75,3 +80,14 @@ def test_outages_reuse_the_decoded_polls(spark, sf0001):
 def test_landings_fold_before_the_shuffle(spark, sf0001):
     text = plan_text(jobs.build_requests(spark, sf0001))
     assert "partial_max" in text
+
+
+def test_stream_paths_parse_each_landing_once(spark, sf0001):
+    from fxspark.operators import polls as P
+    from fxspark.sources.tables import read_polls_table, read_tracked, target_list
+    from fxspark.streaming import feed as S
+
+    polls = read_polls_table(spark, sf0001)
+    targets = target_list(read_tracked(spark, sf0001))
+    for df in (S.latest_rate_state(polls, targets), P.missing_currencies(P.poll_outcomes(polls, targets))):
+        assert optimized_text(df).count("parseJson") == 1
