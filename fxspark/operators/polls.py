@@ -82,33 +82,30 @@ def with_reply(polls: DataFrame, replies_only: bool = False) -> DataFrame:
         replied = F.col("transport_error").isNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))
         parsed = F.when(replied, parsed)
     staged = polls.withColumn("_v", parsed)
+    # Every field below is defined on the parsed value itself, never on a sibling
+    # field: however a consumer prunes and merges these projections, the parse
+    # is either referenced once or kept as its own column, so it runs once a row.
     v = F.col("_v")
     is_object = v.isNotNull() & (edge_char(body, True) == "{")
-    staged = staged.withColumns(
-        {
-            "is_json": v.isNotNull(),
-            "is_object": is_object,
-            "_res": F.when(is_object, member(v, "result")),
-            "_et": F.when(is_object, member(v, "error-type")),
-            "_cr": F.when(is_object, member(v, "conversion_rates")),
-        }
-    ).drop("_v")
-    cr = F.col("_cr")
-    state = F.when(
-        F.col("is_object"),
+    res = member(v, "result")
+    et = member(v, "error-type")
+    cr = member(v, "conversion_rates")
+    state = (
         F.when(cr.isNull(), F.lit("absent"))
         .when(F.is_variant_null(cr), F.lit("null"))
         .when(F.try_variant_get(cr, "$", "struct<__object__:int>").isNotNull(), F.lit("object"))
-        .otherwise(F.lit("other")),
+        .otherwise(F.lit("other"))
+    )
+    return staged.select(
+        *polls.columns,
+        v.isNotNull().alias("is_json"),
+        is_object.alias("is_object"),
+        F.when(is_object, variant_text(res)).alias("result"),
+        F.when(is_object, variant_text(et)).alias("error_type"),
+        (is_object & F.is_variant_null(et)).alias("_error_type_null"),
+        F.when(is_object, state).alias("rates_state"),
+        F.when(is_object, cr).alias("_cr"),
     )
-    return staged.withColumns(
-        {
-            "result": variant_text(F.col("_res")),
-            "error_type": variant_text(F.col("_et")),
-            "_error_type_null": F.is_variant_null(F.col("_et")),
-            "rates_state": state,
-        }
-    ).drop("_res", "_et")
 
 
 def with_payload(polls: DataFrame) -> DataFrame:
@@ -365,12 +362,27 @@ def extract_rates(outcomes: DataFrame) -> DataFrame:
     Columns: poll_id, currency_code, position, rate (NULL when too large).
     """
     kept = F.when(F.col("status") == "success", F.col("rates")).otherwise(F.array().cast(_RATES_TYPE))
-    return outcomes.select("poll_id", F.inline(kept)).select("poll_id", "currency_code", "position", "rate")
+    return _generated(outcomes.select("poll_id", F.inline_outer(kept))).select(
+        "poll_id", "currency_code", "position", "rate"
+    )
 
 
 def missing_currencies(outcomes: DataFrame) -> DataFrame:
     """Targets absent from each reply that reports success (from ``poll_outcomes``)."""
-    return outcomes.select("poll_id", F.inline("missing")).select("poll_id", "currency_code", "position")
+    return _generated(outcomes.select("poll_id", F.inline_outer("missing"))).select(
+        "poll_id", "currency_code", "position"
+    )
+
+
+def _generated(rows: DataFrame) -> DataFrame:
+    """Rows an outer ``inline`` produced from a non-empty list.
+
+    A plain ``inline`` makes Spark infer ``size(list) > 0`` and push it below
+    every projection to the scan, copying the whole decoding into that filter;
+    a filter on the generated ``position`` (never NULL for a real element)
+    cannot move below the generator.
+    """
+    return rows.where(F.col("position").isNotNull())
 
 
 def requests_from_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -402,7 +414,7 @@ def responses_from_outcomes(outcomes: DataFrame) -> DataFrame:
     """
     storable = (F.col("status") == "success") & F.forall("rates", lambda r: r["rate"].isNotNull())
     kept = F.when(storable, F.col("rates")).otherwise(F.array().cast(_RATES_TYPE))
-    return outcomes.select("poll_id", "outcome_id", "outcome_time", F.inline(kept)).select(
+    return _generated(outcomes.select("poll_id", "outcome_id", "outcome_time", F.inline_outer(kept))).select(
         (F.col("poll_id") * RATE_ID_STRIDE + F.col("position")).alias("id"),
         F.col("outcome_id").alias("request_id"),
         "currency_code",

@@ -31,7 +31,9 @@ def poll_errors_daily(outcomes: DataFrame) -> DataFrame:
 
 def missing_currency_daily(outcomes: DataFrame) -> DataFrame:
     """Per day and target currency, how many replies reporting success lacked it."""
-    exploded = outcomes.select(F.to_date("outcome_time").alias("date"), F.inline("missing"))
+    exploded = outcomes.select(F.to_date("outcome_time").alias("date"), F.inline_outer("missing")).where(
+        F.col("position").isNotNull()
+    )
     return (
         exploded.groupBy("date", "currency_code", "position")
         .agg(F.count(F.lit(1)).alias("polls_missing"))
