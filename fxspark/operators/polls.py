@@ -82,30 +82,36 @@ def with_reply(polls: DataFrame, replies_only: bool = False) -> DataFrame:
         replied = F.col("transport_error").isNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))
         parsed = F.when(replied, parsed)
     staged = polls.withColumn("_v", parsed)
-    # Every field below is defined on the parsed value itself, never on a sibling
-    # field: however a consumer prunes and merges these projections, the parse
-    # is either referenced once or kept as its own column, so it runs once a row.
+    # Members are read from the parsed value once, each defined on it alone;
+    # the fields after them read those members.  No projection refers to the
+    # parse through a chain of sibling columns, so merging projections never
+    # copies the parse itself.
     v = F.col("_v")
     is_object = v.isNotNull() & (edge_char(body, True) == "{")
-    res = member(v, "result")
-    et = member(v, "error-type")
-    cr = member(v, "conversion_rates")
-    state = (
-        F.when(cr.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(cr), F.lit("null"))
-        .when(F.try_variant_get(cr, "$", "struct<__object__:int>").isNotNull(), F.lit("object"))
-        .otherwise(F.lit("other"))
-    )
-    return staged.select(
+    staged = staged.select(
         *polls.columns,
         v.isNotNull().alias("is_json"),
         is_object.alias("is_object"),
-        F.when(is_object, variant_text(res)).alias("result"),
-        F.when(is_object, variant_text(et)).alias("error_type"),
-        (is_object & F.is_variant_null(et)).alias("_error_type_null"),
-        F.when(is_object, state).alias("rates_state"),
-        F.when(is_object, cr).alias("_cr"),
+        F.when(is_object, member(v, "result")).alias("_res"),
+        F.when(is_object, member(v, "error-type")).alias("_et"),
+        F.when(is_object, member(v, "conversion_rates")).alias("_cr"),
+    )
+    cr = F.col("_cr")
+    state = F.when(
+        F.col("is_object"),
+        F.when(cr.isNull(), F.lit("absent"))
+        .when(F.is_variant_null(cr), F.lit("null"))
+        .when(F.try_variant_get(cr, "$", "struct<__object__:int>").isNotNull(), F.lit("object"))
+        .otherwise(F.lit("other")),
     )
+    return staged.withColumns(
+        {
+            "result": variant_text(F.col("_res")),
+            "error_type": variant_text(F.col("_et")),
+            "_error_type_null": F.is_variant_null(F.col("_et")),
+            "rates_state": state,
+        }
+    ).drop("_res", "_et")
 
 
 def with_payload(polls: DataFrame) -> DataFrame:
