@@ -352,3 +352,7 @@ def stream_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rate_jumps(*_log(spark, tables_dir))
+
+
+def feed_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_latency_daily(read_polls_table(spark, tables_dir))

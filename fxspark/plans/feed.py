@@ -148,3 +148,35 @@ def polls_daily_success_rate(outcomes: DataFrame) -> DataFrame:
 
 def polls_currency_stability(outcomes: DataFrame) -> DataFrame:
     return A.stability_of_rates(_ok_rates(outcomes))
+
+
+LATENCY_ACCURACY = 10_000
+
+
+def feed_latency_daily(polls: DataFrame) -> DataFrame:
+    """Per day of the attempt, how fast the rate API answered.
+
+    Over distinct polls that got a reply (an HTTP status and both times, the
+    reply not before the request): ``replies``, and the median, 95th
+    percentile and largest latency in milliseconds.  Percentiles come from a
+    bounded quantile sketch (``percentile_approx``) merged across tasks, so
+    no day's latencies are ever collected in one place; with fewer than
+    ``LATENCY_ACCURACY`` replies a day they are exact.
+    """
+    started, finished = F.col("started_at"), F.col("finished_at")
+    replies = (
+        polls.select("poll_id", "started_at", "finished_at", "http_status")
+        .distinct()
+        .where(F.col("http_status").isNotNull() & started.isNotNull() & finished.isNotNull() & (finished >= started))
+        .withColumn("_ms", (ntz_micros(finished) - ntz_micros(started)) / F.lit(1000.0))
+    )
+    return (
+        replies.groupBy(F.to_date("started_at").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("replies"),
+            F.percentile_approx("_ms", [0.5, 0.95], LATENCY_ACCURACY).alias("_q"),
+            F.max("_ms").alias("max_ms"),
+        )
+        .select("date", "replies", F.col("_q")[0].alias("median_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")
+        .orderBy("date")
+    )

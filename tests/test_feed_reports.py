@@ -53,3 +53,28 @@ def test_feed_outages(spark, case):
             want.append((a, b, secs, sum(1 for t in failed if a < t < b)))
     got = [tuple(r) for r in jobs.feed_outages(spark, tables_dir).collect()]
     assert got == want
+
+
+def test_feed_latency_daily(spark, request):
+    tables_dir = request.getfixturevalue("odd_dir")
+    rows = pq.read_table(f"{tables_dir}/polls.parquet").to_pylist()
+    polls = {r["poll_id"]: r for r in rows}
+    per_day = collections.defaultdict(list)
+    for p in polls.values():
+        s, f = p["started_at"], p["finished_at"]
+        if p["http_status"] is not None and s is not None and f is not None and f >= s:
+            per_day[s.date()].append((f - s) / dt.timedelta(milliseconds=1))
+
+    def rank_value(values, q):
+        ordered = sorted(values)
+        k = max(0, -(-int(q * len(ordered) * 1_000_000) // 1_000_000) - 1)
+        return ordered[k]
+
+    got = {r["date"]: r for r in jobs.feed_latency_daily(spark, tables_dir).collect()}
+    assert set(got) == set(per_day)
+    for day, values in per_day.items():
+        r = got[day]
+        assert r["replies"] == len(values)
+        assert r["max_ms"] == pytest.approx(max(values))
+        assert r["median_ms"] == pytest.approx(rank_value(values, 0.5))
+        assert r["p95_ms"] == pytest.approx(rank_value(values, 0.95))
