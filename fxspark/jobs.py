@@ -356,3 +356,7 @@ def rate_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_latency_daily(read_polls_table(spark, tables_dir))
+
+
+def currency_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.currency_staleness(*_log(spark, tables_dir))

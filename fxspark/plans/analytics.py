@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.decimals import exact_mean, percent_2dp, rate_text
-from fxspark.functions.times import as_datetime, ntz_literal
+from fxspark.functions.times import as_datetime, ntz_literal, ntz_micros
 from fxspark.plans.sequence import previous_rows
 from fxspark.schemas import DEFAULT_ACTIVITY_AS_OF
 
@@ -247,6 +247,25 @@ def latest_of_rates(ok: DataFrame) -> DataFrame:
     )
 
 
+def currency_staleness(
+    requests: DataFrame, responses: DataFrame, as_of: dt.datetime | str = DEFAULT_ACTIVITY_AS_OF
+) -> DataFrame:
+    """Per currency, its newest successful rate and how long before ``as_of`` it came, stalest first.
+
+    ``stale_seconds`` is whole seconds from the rate's time to ``as_of``
+    (negative for rates stamped after it, NULL for a rate without a time).
+    A currency the feed stopped returning stands out at the top.
+    """
+    latest = latest_rates(requests, responses)
+    micros = ntz_micros(ntz_literal(as_of)) - ntz_micros(F.col("timestamp"))
+    return latest.select(
+        "currency_code",
+        F.col("rate").alias("last_rate"),
+        F.col("timestamp").alias("last_time"),
+        F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("stale_seconds"),
+    ).orderBy(F.col("stale_seconds").desc_nulls_first(), F.col("currency_code").asc_nulls_last())
+
+
 def daily_rate_trends(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per currency and day of the rate, mean, extremes and sample count."""
     return daily_trends_of_rates(successful_rates(requests, responses))

@@ -239,3 +239,13 @@ def test_decode_payload_rate_maps(spark):
     assert got[2]["rates"] == {"EUR": "1"} and got[2]["result"] is None
     assert (got[3]["rates_state"], got[3]["rates"]) == ("absent", None)
     assert (got[4]["result"], got[4]["error_type"], got[4]["rates_state"]) == ("5", '{"x":[1,2]}', "other")
+
+
+def test_currency_staleness(tables):
+    got = rows(A.currency_staleness(*tables, as_of=T(2024, 1, 3, 0, 0, 1)))
+    assert got == [
+        ("GBP", Decimal("0.80000000"), T(2024, 1, 2, 0, 0, 1), 86400),
+        ("AUD", Decimal("1.53000000"), T(2024, 1, 2, 10, 0, 1), 50400),
+        ("EUR", Decimal("0.91000000"), T(2024, 1, 2, 10, 0, 1), 50400),
+        ("JPY", Decimal("147.00000000"), T(2024, 1, 2, 10, 0, 1), 50400),
+    ]
