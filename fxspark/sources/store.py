@@ -119,3 +119,14 @@ def write_new_version(requests: DataFrame, responses: DataFrame, store: str, bat
     """Write both tables into an empty store, rates first, as one labelled batch."""
     append_rates(responses, store, batch)
     append_requests(requests, store, batch)
+
+
+def compact_store(spark: SparkSession, store: str, out: str, batch: str = "compacted") -> None:
+    """Copy both tables of ``store`` into the empty store ``out`` as a single batch.
+
+    A stream appends a few small files per micro-batch and date; the copy
+    holds one rebalanced set of files per date.  The source is left as it is;
+    point readers and later appends at ``out``.  Ingest still skips polls
+    already stored, as it matches stored ids from any batch.
+    """
+    write_new_version(read_stored(spark, store, "requests"), read_stored(spark, store, "responses"), out, batch)
