@@ -1,8 +1,9 @@
 """Reports on the feed itself, straight from landed polls.
 
-These take the per-poll outcomes of ``fxspark.operators.polls.poll_outcomes``
+Most take the per-poll outcomes of ``fxspark.operators.polls.poll_outcomes``
 (one row per distinct poll) and answer reliability questions: which failures
 dominate, which currencies go missing, and when the feed gave nothing usable.
+``feed_latency_daily`` reads landed polls directly; it needs no reply decoded.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.operators.polls import requests_from_outcomes, responses_from_outcomes
 from fxspark.functions.times import ntz_micros
+from fxspark.operators.polls import requests_from_outcomes, responses_from_outcomes
 from fxspark.plans import analytics as A
 
 DEFAULT_GAP = dt.timedelta(minutes=60)
