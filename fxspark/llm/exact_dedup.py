@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxspark.llm.frames import packed
 from fxspark.session import new_work_dir
 
 #: Bytes of text that a bucket takes before the directory doubles.
@@ -158,9 +159,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each distinct text, with all their columns."""
-    stays = exact_duplicates(docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("_keep"), F.unhex("text_sha256").alias("_sha"))
-    rows = docs.withColumn("_text_sha", _digest(text_col))
-    wanted = F.col(id_col).cast("long").eqNullSafe(F.col("_keep")) & (F.col("_text_sha") == F.col("_sha"))
-    longest = F.char_length(F.coalesce(text_col, F.lit(""))).desc()
-    first = F.row_number().over(Window.partitionBy("_text_sha").orderBy(longest))
-    return rows.join(stays, wanted, "left_semi").withColumn("_first", first).filter("_first = 1").select(docs.columns)
+    stays = exact_duplicates(docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("keep"), F.unhex("text_sha256").alias("keep_sha"))
+    length = F.char_length(F.coalesce(text_col, F.lit("")))
+    rows = packed(docs, id=F.col(id_col).cast("long"), sha=_digest(text_col), length=length)
+    wanted = F.col("id").eqNullSafe(F.col("keep")) & (F.col("sha") == F.col("keep_sha"))
+    first = F.row_number().over(Window.partitionBy("sha").orderBy(F.desc("length")))
+    return rows.join(stays, wanted, "left_semi").withColumn("first", first).filter("first = 1").select("row.*")

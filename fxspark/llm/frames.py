@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.session import work_root
 
 
-def free_name(df: DataFrame, base: str) -> str:
-    """A column name that ``df`` does not use, compared without case as Spark does."""
-    taken = {c.lower() for c in df.columns}
-    name = base
-    while name.lower() in taken:
-        name += "_"
-    return name
+def packed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Whole rows in one column ``row``, beside the given columns; names inside a row cannot clash with them."""
+    return df.select(F.struct("*").alias("row"), *[c.alias(name) for name, c in columns.items()])
 
 
 def hashed_sample(df: DataFrame, keys: Iterable[str], max_rows: int) -> DataFrame:
@@ -37,12 +33,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark))
     return df.checkpoint()
-
-
-def partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def text_or_empty(column: str | Column) -> Column:
-    return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

@@ -15,14 +15,15 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
-from fxspark.llm.frames import cut_lineage
+from fxspark.llm.frames import cut_lineage, packed
 
 #: Words of a source that one key range holds on average.
 RANGE_WORDS = 200_000
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Words of each text, parted by ASCII white space; 0 for null."""
     return pd.Series([len(t.encode("utf-8", "surrogatepass").split()) if t else 0 for t in texts], dtype="int64")
@@ -31,7 +32,7 @@ def word_count(texts: pd.Series) -> pd.Series:
 _NOT_LETTERS = {c: None for c in range(33, 127) if not chr(c).isalpha()}
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def letter_share(texts: pd.Series) -> pd.Series:
     """Share of a text's characters that are neither ASCII symbols nor digits, from 0.5 to 1: a plain quality weight."""
     return pd.Series([max(0.5, len(t.translate(_NOT_LETTERS)) / len(t)) if t else 0.5 for t in texts], dtype="float64")
@@ -100,3 +101,18 @@ def mix(docs: DataFrame, weights: Column, quality: Column | None = None, id_col:
     part_taken = F.greatest(F.lit(0), F.least(F.col("size"), rest - before))
     taken = (epochs * F.col("size") + part_taken).cast("long")
     return placed.select(F.col("id").alias(id_col), "text_hash", "size", "source", "source_size", "target", taken.alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: Column, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    Documents stay whole: the one at a source's cut is in if the mix takes half of its words or more.  Documents without
+    words add nothing to a budget and are left out.
+    """
+    taken = mix(docs, weights, id_col=id_col, text_col=text_col, source_col=source_col).filter("size > 0")
+    copies = taken.select(F.col(id_col).alias("taken_id"), F.col("text_hash").alias("taken_hash"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    # Equal rows share their hash: their copies are added up and given to one of them.
+    copies = copies.groupBy("taken_id", "taken_hash").agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0")
+    rows = packed(docs, id=F.col(id_col), hash=F.xxhash64(id_col, text_col)).dropDuplicates(["id", "hash"])
+    joined = rows.join(copies, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("hash") == F.col("taken_hash")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.chat import render_views
 from fxspark.llm.embedding_dedup import near_duplicate_vectors
 from fxspark.llm.exact_dedup import exact_duplicates
 from fxspark.llm.mixing import mix
+from fxspark.llm.ngram_join import near_duplicate_groups
 from fxspark.llm.pieces import decode_pieces, encode_pieces
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import token_count
@@ -59,10 +60,14 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), same.alias("same_text"))
 
 
+def source_weights() -> Column:
+    """Weight of a source by its position: 3, 1 and 2 in turn."""
+    return F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("position") % 3 + 1).cast("int"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes of every document; sources weigh 3, 1 and 2 in turn."""
-    weights = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("position") % 3 + 1).cast("int"))
-    return mix(read_table(spark, tables_dir, "documents"), weights).drop("text_hash")
+    return mix(read_table(spark, tables_dir, "documents"), source_weights()).drop("text_hash")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +100,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of nearly equal embeddings with the same label."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles are at least 85% alike."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.llm.frames import hashed_sample
+from fxspark.llm.frames import hashed_sample, packed
 from fxspark.llm.linear import Model, features, featurise, fit
 
 #: Most labelled documents to learn from.
@@ -106,3 +106,9 @@ def is_toxic(chain: Chain, scores: Column, category: str) -> Column:
     """Whether a text reaches the category's threshold."""
     at = chain.categories.index(category)
     return F.element_at(scores, at + 1) >= F.lit(chain.thresholds[at])
+
+
+def without_category(docs: DataFrame, chain: Chain, category: str, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that do not count as ``category``."""
+    rows = packed(docs, scores=toxicity_scores(chain, F.col(text)))
+    return rows.filter(~is_toxic(chain, F.col("scores"), category)).select("row.*")

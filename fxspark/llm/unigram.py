@@ -89,9 +89,9 @@ class DoubleArrayTrie:
         self._place(children, values, len(characters) + 1)
 
     def _place(self, children: list[dict[int, int]], values: list[int], width: int) -> None:
-        size = 2 * len(children) + 2 * width
+        size = 4 * len(children) + 2 * width
         base, check, value = (np.full(size, fill, dtype=np.int32) for fill in (0, -1, -1))
-        taken = np.zeros(size, dtype=bool)
+        taken = np.zeros(size + width, dtype=bool)
         taken[0] = True
         first_free = 1
         waiting = [(0, 0)]
@@ -115,6 +115,7 @@ class DoubleArrayTrie:
         start = first_free
         while True:
             free = np.flatnonzero(~taken[start : start + window]) + start
+            free = free[free < len(taken) - int(codes.max()) + low]
             places = free[free > low] - low
             fits = places[~taken[places[:, None] + codes].any(axis=1)]
             if len(fits):
