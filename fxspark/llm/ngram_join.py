@@ -9,7 +9,8 @@ order: rare ones first, frequent ones last.  Similar sets then share a shingle a
   only, one class fewer than the shared shingles, so that one class must hold two of them; the number of pairs thus grows
   in proportion to the text.
 
-Documents that share a signature are candidates, and their whole sets are compared.  Documents with equal word sequences
+Documents that share a signature are candidates.  A sketch with one parity bit for each hash cell bounds the difference of
+two sets from below, which rules most candidates out without error; the whole sets of the others are compared.  Documents with equal word sequences
 are one node.  Links are verified first against the two ends of each signature's list; those already settle large groups
 of near copies.  After that only documents of a list that are still in different groups are compared, and all of these
 are.  The groups are therefore exactly those of all links, although the links inside a group are never all listed.
@@ -26,15 +27,16 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fxspark.llm.components import connected_components
 from fxspark.llm.frames import cut_lineage, packed
+from fxspark.session import new_work_dir
 
 #: Frequency cells: 2 to this power; they are counted in blocks of 65,536.
-CELL_BITS = 28
+CELL_BITS = 26
 _BLOCKS = 1 << (CELL_BITS - 16)
 #: Documents with a shingle from which it counts as frequent, above twice the mean of all cells.
 FREQUENT = 20
@@ -57,21 +59,35 @@ def sequence_hash(words: list[bytes]) -> int:
     return int.from_bytes(blake2b(b" ".join(words), digest_size=8).digest(), "big", signed=True)
 
 
-def shingles(text: str | None, words: int) -> tuple[int, np.ndarray]:
-    """The document's node, a hash of its word sequence, and its distinct shingle hashes in ascending order.
+def shingles(found: list[bytes], words: int) -> np.ndarray:
+    """Distinct shingle hashes of a sequence of words, in ascending order.
 
-    A text with fewer words than a shingle has its whole sequence as one; a text without words has none.
+    A sequence shorter than a shingle counts as one; an empty one has none.
     """
-    found = split_words(text)
-    node = sequence_hash(found)
     h = np.fromiter(map(xxh3_64_intdigest, found), dtype=np.uint64, count=len(found))
     if not len(h):
-        return node, h
+        return h
     width = min(words, len(h))
     mixed = np.full(len(h) - width + 1, width, dtype=np.uint64)
     for k in range(width):
         mixed = _scramble(mixed + h[k : k + len(mixed)] + _MIX[0])
-    return node, np.unique(mixed)
+    return np.unique(mixed)
+
+
+def parity_sketch(h: np.ndarray) -> bytes:
+    """For each of two to four times as many cells as the set has hashes, whether it holds an odd number of them."""
+    cells = 8 << max(0, (len(h) // 4).bit_length())
+    return np.packbits(np.bincount((h & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of hashes in only one of two sets, from their sketches."""
+    x, y = np.frombuffer(a, dtype=np.uint8), np.frombuffer(b, dtype=np.uint8)
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def _needed(size: int, percent: int) -> int:
@@ -107,18 +123,16 @@ def signatures(h: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([singles, *pairs])
 
 
-Set = tuple[int, np.ndarray]
-
-
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[Set]:
-    """Every different set of a task once."""
+def _sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Every different set of a task once, with its node; only those whose cell is set in ``wanted``, if given."""
     seen: set[int] = set()
     for batch in batches:
         for text in batch.column(0):
-            node, h = shingles(text.as_py(), words)
-            if node not in seen:
+            found = split_words(text.as_py())
+            node = sequence_hash(found)
+            if node not in seen and (wanted is None or _has(wanted, np.array([node], dtype=np.int64).view(np.uint64))[0]):
                 seen.add(node)
-                yield node, h
+                yield node, shingles(found, words)
 
 
 def _bitmap(keys: DataFrame, wanted: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
@@ -172,7 +186,7 @@ def _frequent_cells(texts: DataFrame, words: int) -> np.ndarray:
         for _, h in _sets(batches, words):
             held.append(h >> np.uint64(64 - CELL_BITS))
             size += len(h)
-            if size > 4_000_000:
+            if size > 1_000_000:
                 yield _pack(np.concatenate(held))
                 held, size = [], 0
         if size:
@@ -182,23 +196,21 @@ def _frequent_cells(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _signature_rows(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Columns signature, node and size."""
+    """Columns signature and node."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, int, int]] = []
+        held: list[tuple[np.ndarray, int]] = []
         size = 0
 
         def batch() -> pa.RecordBatch:
-            counts = [len(s) for s, _, _ in held]
-            nodes = np.repeat(np.array([n for _, n, _ in held], dtype=np.int64), counts)
-            sizes = np.repeat(np.array([n for _, _, n in held], dtype=np.int32), counts)
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([s for s, _, _ in held]).view(np.int64)), pa.array(nodes), pa.array(sizes)], names=["signature", "node", "size"])
+            nodes = np.repeat(np.array([n for _, n in held], dtype=np.int64), [len(f) for f, _ in held])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f for f, _ in held]).view(np.int64)), pa.array(nodes)], names=["signature", "node"])
 
         for node, h in _sets(batches, words):
             found = signatures(h, _has(shared.value, h), percent)
             if len(found):
-                held.append((found, node, len(h)))
+                held.append((found, node))
                 size += len(found)
             if size > 200_000:
                 yield batch()
@@ -206,39 +218,54 @@ def _signature_rows(texts: DataFrame, words: int, percent: int, frequent: np.nda
         if held:
             yield batch()
 
-    return texts.mapInArrow(rows, "signature long, node long, size int")
+    return texts.mapInArrow(rows, "signature long, node long")
+
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared work folder."""
+    path = new_work_dir(df.sparkSession, "ngram-join")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) whose sizes and sketches allow similar sets."""
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, x, y = batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4).to_pylist()
+            keep = [(100 + percent) * least_difference(p, q) <= (100 - percent) * n for n, p, q in zip(sizes, x, y, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    first = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("x"))
+    second = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("y"))
+    sized = pairs.distinct().join(first, "a").join(second, "b").filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    return sized.select("a", "b", F.col("n") + F.col("m"), "x", "y").mapInArrow(bound, "a long, b long")
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar."""
-    pairs = cut_lineage(pairs.distinct())
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    pairs = cut_lineage(_possible(pairs, nodes, percent))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield _pack(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - CELL_BITS))
 
-    wanted = texts.sparkSession.sparkContext.broadcast(_bitmap(nodes.mapInArrow(cells, "block int, cells binary"), lambda counts: counts > 0))
+    wanted = texts.sparkSession.sparkContext.broadcast(_bitmap(needed.mapInArrow(cells, "block int, cells binary"), lambda counts: counts > 0))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, h in _sets(batches, words):
-            if _has(wanted.value, np.array([node], dtype=np.int64).view(np.uint64))[0]:
-                yield pa.RecordBatch.from_arrays([pa.array([node], pa.int64()), pa.array([h.tobytes()], pa.binary())], names=["node", "hashes"])
+        for node, h in _sets(batches, words, wanted.value):
+            yield pa.RecordBatch.from_arrays([pa.array([node], pa.int64()), pa.array([h.tobytes()], pa.binary())], names=["node", "hashes"])
 
-    found = texts.mapInArrow(sets, "node long, hashes binary").join(nodes, "node", "left_semi").dropDuplicates(["node"])
-    found = cut_lineage(found)
+    found = _written(texts.mapInArrow(sets, "node long, hashes binary").join(needed, "node", "left_semi").dropDuplicates(["node"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y)])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
@@ -257,24 +284,31 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(t.as_py(), words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([len(h) for _, h in found], pa.int64())], names=["id", "node", "n_shingles"])
-
-    members = cut_lineage(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(identify, "id long, node long, n_shingles long"))
-    rows = cut_lineage(_shared_signatures(_signature_rows(texts, words, percent, _frequent_cells(texts, words))))
-
-    ends = rows.select("node", "size", F.explode(F.array(F.struct(F.col("low").alias("end"), F.col("low_size").alias("end_size")), F.struct(F.col("high").alias("end"), F.col("high_size").alias("end_size")))).alias("e"))
-    stars = ends.filter((F.col("node") != F.col("e.end")) & _similar_sizes(F.col("size"), F.col("e.end_size"), percent))
-    links = cut_lineage(_verified(stars.select(F.least("node", "e.end").alias("a"), F.greatest("node", "e.end").alias("b")), texts, words, percent))
+            found = []
+            for text in batch.column(1):
+                sequence = split_words(text.as_py())
+                h = shingles(sequence, words)
+                found.append((sequence_hash(sequence), len(h), parity_sketch(h)))
+            columns = [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "node", "n_shingles", "sketch"])
+
+    members = _written(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(identify, "id long, node long, n_shingles long, sketch binary"))
+    nodes = members.select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    rows = _written(_signature_rows(texts, words, percent, _frequent_cells(texts, words)))
+    ends = rows.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    rows = _written(rows.join(ends, "signature"))
+
+    stars = rows.select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
+    links = cut_lineage(_verified(stars.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")), nodes, texts, words, percent))
     groups = connected_components(links)
 
-    inner = rows.filter("node <> low AND node <> high").join(groups, "node", "left").select("signature", "node", "size", F.coalesce("component", "node").alias("component"))
+    inner = rows.filter("node <> low AND node <> high").join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     counts = inner.groupBy("signature", "component").agg(F.countDistinct("node").alias("n"))
     largest = counts.groupBy("signature").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("groups")).filter("groups > 1")
     inner = cut_lineage(inner.join(largest, "signature").distinct())
-    few = inner.filter("component <> main").select("signature", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
-    rest = inner.join(few, "signature").filter((F.col("component") != F.col("other_component")) & _similar_sizes(F.col("size"), F.col("other_size"), percent))
-    more = _verified(rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")), texts, words, percent)
+    few = inner.filter("component <> main").select("signature", F.col("node").alias("other"), F.col("component").alias("other_component"))
+    rest = inner.join(few, "signature").filter("component <> other_component")
+    more = _verified(rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")), nodes, texts, words, percent)
     groups = connected_components(links.union(more))
 
     return members.join(groups, "node", "left").select("id", "node", "n_shingles", F.coalesce("component", "node").alias("group"))
@@ -309,9 +343,3 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = packed(docs, id=F.col(id_col).cast("long"), node=node(text_col))
     same = F.col("id").eqNullSafe(F.col("other_id")) & (F.col("node") == F.col("other_node"))
     return rows.join(others, same, "left_anti").select("row.*")
-
-
-def _shared_signatures(rows: DataFrame) -> DataFrame:
-    """Rows whose signature belongs to several nodes, with the nodes at both ends of its list."""
-    shared = rows.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("size", "node").alias("low_size"), F.max_by("size", "node").alias("high_size"))
-    return rows.join(shared.filter("low <> high"), "signature")

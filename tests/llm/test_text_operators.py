@@ -21,7 +21,7 @@ from fxspark.llm.embedding_dedup import near_duplicate_vectors
 from fxspark.llm.exact_dedup import exact_duplicates, grow_directory, keep_one_copy
 from fxspark.llm.linear import features, fit
 from fxspark.llm.mixing import mix, mixed_documents
-from fxspark.llm.ngram_join import keep_one_of_each_group, near_duplicate_groups, shingles, signatures
+from fxspark.llm.ngram_join import keep_one_of_each_group, least_difference, near_duplicate_groups, parity_sketch, shingles, signatures, split_words
 from fxspark.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import TokenCounter, token_count
@@ -106,6 +106,7 @@ def test_similar_sets_share_a_signature():
         other = np.unique(np.concatenate([keep, rng.integers(0, 2**63, int(size * 0.07)).astype(np.uint64)]))
         source = np.unique(source)
         overlap = len(np.intersect1d(source, other))
+        assert least_difference(parity_sketch(source), parity_sketch(other)) <= len(source) + len(other) - 2 * overlap
         if 100 * overlap >= 80 * (len(source) + len(other) - overlap) and not np.array_equal(source, other):
             a, b = (signatures(s, np.isin(s, common), 80) for s in (source, other))
             assert len(np.intersect1d(a, b))
@@ -124,7 +125,7 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     texts += [" ".join(_words(rng, 4) + passage) for _ in range(40)] + [" ".join(passage)]
     rows = [(1000 - i, t, None) for i, t in enumerate(texts)]
     docs = _docs(spark, rows)
-    sets = {i: set(shingles(t, 5)[1].tolist()) for i, t, _ in rows}
+    sets = {i: set(shingles(split_words(t), 5).tolist()) for i, t, _ in rows}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     expected = _groups(linked, list(sets))
     found = {r.doc_id: (r.component_id, r.n_shingles) for r in near_duplicate_groups(docs).collect()}
