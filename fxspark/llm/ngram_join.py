@@ -11,8 +11,9 @@ order: rare ones first, frequent ones last.  Similar sets then share a shingle a
 
 Documents that share a signature are candidates.  A sketch with one parity bit for each hash cell bounds the difference of
 two sets from below, which rules most candidates out without error; the whole sets of the others are compared.  Documents with equal word sequences
-are one node.  Links are verified first against the two ends of each signature's list; those already settle large groups
-of near copies.  After that only documents of a list that are still in different groups are compared, and all of these
+are one node.  Links are verified first between each document of a signature's list and two of them, one of which has the
+fewest rare shingles: among near copies that is the one closest to their common source, so these links already settle
+large groups.  After that only documents of a list that are still in different groups are compared, and all of these
 are.  The groups are therefore exactly those of all links, although the links inside a group are never all listed.
 
 Sets are compared by 64-bit hashes of their shingles.  Shingle frequencies are counted over all documents in a fixed
@@ -195,22 +196,25 @@ def _frequent_cells(texts: DataFrame, words: int) -> np.ndarray:
     return _bitmap(texts.mapInArrow(cells, "block int, cells binary"), lambda counts: counts >= FREQUENT + 2 * counts.mean())
 
 
-def _signature_rows(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Columns signature and node."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def _signature_rows(texts: DataFrame, words: int, percent: int, cells: np.ndarray) -> DataFrame:
+    """Columns signature, node and rank: a number that is lower the fewer rare shingles a set has."""
+    shared = texts.sparkSession.sparkContext.broadcast(cells)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, int]] = []
+        held: list[tuple[np.ndarray, int, int]] = []
         size = 0
 
         def batch() -> pa.RecordBatch:
-            nodes = np.repeat(np.array([n for _, n in held], dtype=np.int64), [len(f) for f, _ in held])
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f for f, _ in held]).view(np.int64)), pa.array(nodes)], names=["signature", "node"])
+            counts = [len(f) for f, _, _ in held]
+            nodes, ranks = (np.repeat(np.array([h[k] for h in held], dtype=np.int64), counts) for k in (1, 2))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f for f, _, _ in held]).view(np.int64)), pa.array(nodes), pa.array(ranks)], names=["signature", "node", "rank"])
 
         for node, h in _sets(batches, words):
-            found = signatures(h, _has(shared.value, h), percent)
+            frequent = _has(shared.value, h)
+            found = signatures(h, frequent, percent)
             if len(found):
-                held.append((found, node))
+                rare = 1000 * int((~frequent).sum()) // len(h)
+                held.append((found, node, rare << 40 | node & (1 << 40) - 1))
                 size += len(found)
             if size > 200_000:
                 yield batch()
@@ -218,7 +222,7 @@ def _signature_rows(texts: DataFrame, words: int, percent: int, frequent: np.nda
         if held:
             yield batch()
 
-    return texts.mapInArrow(rows, "signature long, node long")
+    return texts.mapInArrow(rows, "signature long, node long, rank long")
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -295,8 +299,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     members = _written(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(identify, "id long, node long, n_shingles long, sketch binary"))
     nodes = members.select("node", "n_shingles", "sketch").dropDuplicates(["node"])
     rows = _written(_signature_rows(texts, words, percent, _frequent_cells(texts, words)))
-    ends = rows.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
-    rows = _written(rows.join(ends, "signature"))
+    several = F.min("node") != F.max("node")
+    ends = rows.groupBy("signature").agg(F.min_by("node", "rank").alias("low"), F.max("node").alias("high"), several.alias("several"))
+    rows = _written(rows.select("signature", "node").join(ends.filter("several").drop("several"), "signature"))
 
     stars = rows.select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
     links = cut_lineage(_verified(stars.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")), nodes, texts, words, percent))
@@ -306,8 +311,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     counts = inner.groupBy("signature", "component").agg(F.countDistinct("node").alias("n"))
     largest = counts.groupBy("signature").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("groups")).filter("groups > 1")
     inner = cut_lineage(inner.join(largest, "signature").distinct())
-    few = inner.filter("component <> main").select("signature", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    rest = inner.join(few, "signature").filter("component <> other_component")
+    few = inner.filter("component <> main").select("signature", F.col("node").alias("other"), F.col("component").alias("other_component"), "main")
+    # A document outside a list's largest group meets that group once, however many lists they share.
+    members_of = groups.select(F.col("component").alias("main"), "node").union(nodes.select("node", "node"))
+    largest = few.select("other", "main").distinct().join(members_of, "main").select("node", "other")
+    apart = few.select("signature", F.col("other").alias("node"), F.col("other_component").alias("component")).join(few, "signature")
+    rest = largest.union(apart.filter("component < other_component").select("node", "other"))
     more = _verified(rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")), nodes, texts, words, percent)
     groups = connected_components(links.union(more))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fxspark.llm.unigram import Vocabulary, best_first_steps, join_parts, load_vocabulary, marked_parts, text_groups
 
 #: Parts of texts whose counts a Python worker remembers.
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 500_000
 #: Code points from which UTF-8 takes one more byte.
 _UTF8_ENDS = np.array([0x80, 0x800, 0x10000], dtype=np.uint32)
 

@@ -24,7 +24,7 @@ from fxspark.llm.wavelet import WaveletMatrix
 #: Tokens after which a block ends; its last document is always whole.
 BLOCK_TOKENS = 500_000
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 _BLOCK = "shard int, block int, doc_ids array<long>, lengths array<int>, zeros array<int>, planes binary"
 
 
