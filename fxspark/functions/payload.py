@@ -32,7 +32,7 @@ _STRING = '"[^"\\\\]*(?:\\\\.[^"\\\\]*)*"'
 _PAIR = '"([^"\\\\]*(?:\\\\.[^"\\\\]*)*)"' + _WS + ":" + _WS + "(" + _STRING + "|[^,}" + "\\s" + "]+)"
 
 # A JSON number, or the text of a signed decimal or exponent number.
-NUMERIC_TEXT = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 RATES_STATES = ("absent", "null", "object", "other")
 
@@ -53,19 +53,18 @@ def edge_char(body: Column, first: bool) -> Column:
 def json_value(body: Column) -> Column:
     """The body parsed as a Variant, or NULL when it is not well-formed JSON.
 
-    ``try_parse_json`` stops at the end of the first value and ignores text
-    after it; a body that opens a container must also close it last.
+    ``try_parse_json`` ignores text after the first value.  The body is therefore parsed as the first element of an
+    array whose second and last element is a hash of the body: text that closes the array early, or adds elements,
+    leaves another second element or a third one.
     """
-    v = F.try_parse_json(body)
-    first = edge_char(body, True)
-    last = edge_char(body, False)
-    closed = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(F.lit(True))
-    )
-    return F.when(closed, v)
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+
+    def first(array: Column) -> Column:
+        whole = (F.try_variant_get(array, "$[1]", "string") == seal) & F.try_variant_get(array, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(array, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(sealed), first), 1)
 
 
 def member(v: Column, name: str) -> Column:

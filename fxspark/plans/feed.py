@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.times import ntz_micros
@@ -151,18 +151,14 @@ def polls_currency_stability(outcomes: DataFrame) -> DataFrame:
     return A.stability_of_rates(_ok_rates(outcomes))
 
 
-LATENCY_ACCURACY = 10_000
-
-
 def feed_latency_daily(polls: DataFrame) -> DataFrame:
     """Per day of the attempt, how fast the rate API answered.
 
     Over distinct polls that got a reply (an HTTP status and both times, the
     reply not before the request): ``replies``, and the median, 95th
-    percentile and largest latency in milliseconds.  Percentiles come from a
-    bounded quantile sketch (``percentile_approx``) merged across tasks, so
-    no day's latencies are ever collected in one place; with fewer than
-    ``LATENCY_ACCURACY`` replies a day they are exact.
+    percentile and largest latency in milliseconds.  Replies are counted per
+    latency value first and the counts added up in order, so the percentiles
+    are exact and a day costs as many rows as it has different latencies.
     """
     started, finished = F.col("started_at"), F.col("finished_at")
     replies = (
@@ -171,13 +167,20 @@ def feed_latency_daily(polls: DataFrame) -> DataFrame:
         .where(F.col("http_status").isNotNull() & started.isNotNull() & finished.isNotNull() & (finished >= started))
         .withColumn("_ms", (ntz_micros(finished) - ntz_micros(started)) / F.lit(1000.0))
     )
+    values = replies.groupBy(F.to_date("started_at").alias("date"), "_ms").agg(F.count(F.lit(1)).alias("_n"))
+    day = Window.partitionBy("date")
+    ranked = values.withColumn("_rank", F.sum("_n").over(day.orderBy("_ms"))).withColumn("_all", F.sum("_n").over(day))
+
+    def percentile(share: float) -> Column:
+        return F.min(F.when(F.col("_rank") >= F.ceil(F.col("_all") * share), F.col("_ms")))
+
     return (
-        replies.groupBy(F.to_date("started_at").alias("date"))
+        ranked.groupBy("date")
         .agg(
-            F.count(F.lit(1)).alias("replies"),
-            F.percentile_approx("_ms", [0.5, 0.95], LATENCY_ACCURACY).alias("_q"),
+            F.sum("_n").alias("replies"),
+            percentile(0.5).alias("median_ms"),
+            percentile(0.95).alias("p95_ms"),
             F.max("_ms").alias("max_ms"),
         )
-        .select("date", "replies", F.col("_q")[0].alias("median_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")
         .orderBy("date")
     )

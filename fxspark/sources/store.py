@@ -2,14 +2,15 @@
 
 A store is a folder holding ``requests/`` and ``responses/``.  Both tables are
 partitioned by ``date`` (of the row's timestamp) and ``batch`` (the label of
-the write that added the rows).  Appending a batch overwrites only that
-batch's partitions (dynamic partition overwrite), so replaying a batch after a
-failure or a restart adds nothing and never touches other batches' rows.
-Readers that filter on a date prune partitions.
+the write that added the rows).  ``commits/`` lists the batches of each table
+whose writes are complete; readers take only their rows, so a write that
+stopped half-way is never seen.  Readers that filter on a date prune partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,8 @@ PARTITION_COLUMNS = ("date", "batch")
 
 STORED_SCHEMAS = {"requests": REQUESTS_SCHEMA, "responses": RESPONSES_SCHEMA}
 
+COMMITS = "commits"
+
 
 def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType(
@@ -45,17 +48,38 @@ def create_tables(spark: SparkSession, store: str) -> None:
             continue
         empty = spark.createDataFrame([], _with_partitions(schema))
         empty.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_dir(store, table))
+    if not path_exists(spark, table_dir(store, COMMITS)):
+        spark.createDataFrame([], "table string, batch string").write.mode("append").parquet(table_dir(store, COMMITS))
+
+
+def commit_batch(spark: SparkSession, store: str, batch: str, tables: Iterable[str]) -> None:
+    """Make the rows that ``batch`` wrote to ``tables`` visible, in all of them at once: one task writes one file."""
+    names = F.explode(F.array(*[F.lit(t) for t in tables])).alias("table")
+    rows = spark.range(0, 1, 1, 1).select(names, F.lit(batch).alias("batch"))
+    rows.write.mode("append").parquet(table_dir(store, COMMITS))
+
+
+def committed(rows: DataFrame, store: str, table: str) -> DataFrame:
+    """The rows of ``table`` whose batch is committed."""
+    commits = rows.sparkSession.read.schema("table string, batch string").parquet(table_dir(store, COMMITS))
+    return rows.join(commits.where(F.col("table") == table).select("batch"), "batch", "left_semi").select(rows.columns)
 
 
 def read_stored(spark: SparkSession, store: str, table: str, with_partitions: bool = False) -> DataFrame:
     """Read a stored table with its fixed schema (plus ``date`` and ``batch`` if asked)."""
     schema = STORED_SCHEMAS[table]
-    df = spark.read.schema(_with_partitions(schema)).parquet(table_dir(store, table))
+    df = committed(spark.read.schema(_with_partitions(schema)).parquet(table_dir(store, table)), store, table)
     return df if with_partitions else df.select(*schema.fieldNames())
 
 
 def append_batch(df: DataFrame, store: str, table: str, batch: str) -> None:
-    """Append ``df`` to ``table`` as batch ``batch``, replacing an earlier write of that batch.
+    """Append ``df`` to ``table`` as batch ``batch``, replacing an earlier write of that batch."""
+    write_batch(df, store, table, batch)
+    commit_batch(df.sparkSession, store, batch, [table])
+
+
+def write_batch(df: DataFrame, store: str, table: str, batch: str) -> None:
+    """Write rows that become visible when ``batch`` is committed.
 
     Rows are rebalanced by date before the write so that each date's
     partition gets few, well-sized files even when one date holds most rows.

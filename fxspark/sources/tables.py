@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from fxspark.schemas import RATE_ID_STRIDE, TABLE_SCHEMAS
 
-# More tracked currencies than this means the currency table is not a currency list.
-MAX_TRACKED_CURRENCIES = 1000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -29,23 +26,7 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_polls_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, tables_dir, "polls"))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that Spark reads in fewer tasks than the cluster has cores.
-
-    A landing of many files or row groups already splits into many tasks and
-    is returned as is.  A small table stored as one row group would otherwise
-    decode every reply in a single task; one round-robin exchange of it costs
-    little and gives every core a share of the parsing.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    return read_table(spark, tables_dir, "polls")
 
 
 def read_purge_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,25 +40,17 @@ def read_tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_list(tracked: DataFrame) -> list[tuple[str, int]]:
     """The tracked target currencies as ``(code, position)``, in position order.
 
-    The currency list is configuration: a handful of ISO codes.  It is turned
-    into literals so that every per-poll expression stays inside generated
-    code; a list larger than any real currency universe is refused rather than
-    pulled to the driver.
+    Positions lie in 1 to ``RATE_ID_STRIDE`` and are unique, which Spark checks before any row is read; the list
+    that becomes literals is thus short by construction.
     """
-    rows = (
-        tracked.where(F.col("position").isNotNull() & F.col("currency_code").isNotNull())
-        .select("currency_code", "position")
-        .orderBy("position")
-        .limit(MAX_TRACKED_CURRENCIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_TRACKED_CURRENCIES:
-        raise ValueError("tracked_currencies holds more rows than a currency list can")
-    targets = [(r["currency_code"], int(r["position"])) for r in rows]
-    bad = [p for _, p in targets if not 1 <= p <= RATE_ID_STRIDE]
-    if bad:
-        raise ValueError(f"target positions must lie in 1..{RATE_ID_STRIDE}: {bad}")
-    return targets
+    listed = tracked.where(F.col("position").isNotNull() & F.col("currency_code").isNotNull())
+    listed = listed.select("currency_code", "position").distinct()
+    position = F.col("position")
+    bad = listed.groupBy("position").count().where(~position.between(1, RATE_ID_STRIDE) | (F.col("count") > 1))
+    wrong = bad.select(F.min("position"), F.max("position")).first()
+    if wrong[0] is not None:
+        raise ValueError(f"target positions must be unique and lie in 1..{RATE_ID_STRIDE}; see {wrong[0]} and {wrong[1]}")
+    return [(r["currency_code"], int(r["position"])) for r in listed.orderBy("position").collect()]
 
 
 def register_views(spark: SparkSession, tables_dir: str) -> list[str]:

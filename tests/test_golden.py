@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fxspark.operators import integrity
 from fxspark.operators import polls as P
@@ -249,3 +250,16 @@ def test_currency_staleness(tables):
         ("EUR", Decimal("0.91000000"), T(2024, 1, 2, 10, 0, 1), 50400),
         ("JPY", Decimal("147.00000000"), T(2024, 1, 2, 10, 0, 1), 50400),
     ]
+
+
+def test_only_whole_json_texts_are_json(spark):
+    """Made-up reply bodies: text behind a JSON value makes the body no JSON at all."""
+    from fxspark.functions.payload import is_numeric_text, json_value
+
+    bad = ["503 Service Unavailable", "true false", "[1] [2]", '{"a":1}{"a":1}', '{"result":"success"} oops}', "", " ", "1,2", '1],["x"', "NaN", '{"a":1', "{'a':1}", None]
+    good = ["{}", " [1, 2]\n", '"x"', "12", "null", "true", '{"a":{"b":[1,"]"]}}']
+    frame = spark.createDataFrame([(b,) for b in bad + good], "body string")
+    found = frame.select("body", json_value(F.col("body")).isNotNull().alias("ok")).collect()
+    assert [r.body for r in found if r.ok] == good
+    text = spark.createDataFrame([("0.92",), ("0.92\n",), ("+1e-9",), ("0,92",)], "t string")
+    assert [r[0] for r in text.select(is_numeric_text(F.col("t"))).collect()] == [True, False, True, False]

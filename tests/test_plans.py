@@ -65,8 +65,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 )
 def test_poll_decoding_runs_once_per_row(spark, sf0001, name):
     text = optimized_text(getattr(jobs, name)(spark, sf0001))
-    # Map keys with escapes are decoded by parsing them as tiny JSON strings: parseJson(concat(...)).
-    assert text.count("parseJson(") - text.count("parseJson(concat(") == 1, name
+    # Map keys with escapes are decoded by parsing them as tiny JSON strings; replies are parsed inside an array.
+    assert text.count("parseJson(concat([") == 1, name
 
 
 def test_outages_reuse_the_decoded_polls(spark, sf0001):
