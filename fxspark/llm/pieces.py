@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fxspark.llm.unigram import MARK, DoubleArrayTrie, Vocabulary, best_first_steps, join_parts, load_vocabulary, marked_parts, part_bytes, text_groups
 
 #: Parts of texts whose ids a Python worker remembers.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 100_000
 
 
 class PieceEncoder:
@@ -26,8 +26,11 @@ class PieceEncoder:
         self.vocabulary = vocabulary
         self.trie = DoubleArrayTrie(vocabulary.pieces)
         self.known: dict[str, bytes] = {}
-        self.text_of = dict(zip(vocabulary.ids.tolist(), vocabulary.pieces, strict=True))
-        self.byte_of = {int(i): bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        self.bytes_of = [b""] * (1 + int(max(vocabulary.ids.max(), vocabulary.byte_ids.max())))
+        for number, piece in zip(vocabulary.ids.tolist(), vocabulary.pieces, strict=True):
+            self.bytes_of[number] = piece.replace(MARK, " ").encode("utf-8", "surrogatepass")
+        for byte, number in enumerate(vocabulary.byte_ids.tolist()):
+            self.bytes_of[number] = bytes([byte])
 
     def _learn(self, parts: list[str]) -> None:
         text, starts = join_parts(parts)
@@ -67,8 +70,7 @@ class PieceEncoder:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids: markers become spaces, byte pieces their characters, and the opening marker goes."""
-        pieces = [self.byte_of.get(i) or self.text_of[i].replace(MARK, " ").encode("utf-8", "surrogatepass") for i in ids]
-        return b"".join(pieces).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -101,3 +103,19 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
         return pd.Series([None if row is None else coder.decode(row.tolist()) for row in rows], dtype="object")
 
     return decode(ids)
+
+
+def encode_and_check(text: Column, model_file: str) -> Column:
+    """Struct of the text's piece ids and whether decoding them gives the text back."""
+
+    @F.pandas_udf("piece_ids array<int>, same_text boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        coder = encoder(model_file)
+        ids, same = [], []
+        for group in text_groups(texts):
+            for source, found in zip(group, coder.encode(group), strict=True):
+                ids.append(found)
+                same.append(found is None or coder.decode(found.tolist()) == source)
+        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype="object"), "same_text": pd.Series(same, dtype="bool")})
+
+    return encode(text)

@@ -12,7 +12,7 @@ from fxspark.llm.embedding_dedup import near_duplicate_vectors
 from fxspark.llm.exact_dedup import exact_duplicates
 from fxspark.llm.mixing import mix
 from fxspark.llm.ngram_join import near_duplicate_groups
-from fxspark.llm.pieces import decode_pieces, encode_pieces
+from fxspark.llm.pieces import encode_and_check
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import token_count
 from fxspark.llm.token_files import read_tokens, write_token_files
@@ -55,9 +55,8 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
     model = tokenizer_file("piece_bpe_32k.model")
-    coded = read_table(spark, tables_dir, "documents").select("doc_id", "text", encode_pieces(F.col("text"), model).alias("piece_ids"))
-    same = decode_pieces(F.col("piece_ids"), model).eqNullSafe(F.col("text"))
-    return coded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), same.alias("same_text"))
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", encode_and_check(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", "coded.*").withColumn("n_pieces", F.coalesce(F.size("piece_ids"), F.lit(0)))
 
 
 def source_weights() -> Column:

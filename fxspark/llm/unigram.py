@@ -187,7 +187,7 @@ def best_first_steps(
 
 
 #: Characters of text that are segmented together, which bounds the memory of a batch.
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 100_000
 
 
 def text_groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
