@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fxspark.llm.exact_dedup import keep_one_copy
 from fxspark.llm.mixing import mixed_documents
 from fxspark.llm.ngram_join import keep_one_of_each_group
-from fxspark.llm.pieces import encode_pieces
+from fxspark.llm.pieces import encode_texts
 from fxspark.llm.queries import TOXIC, read_table, source_weights, tokenizer_file, toxicity_chain
 from fxspark.llm.toxicity import without_category
 from fxspark.session import new_work_dir
@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document."""
-    ids = encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
-    return docs.select("doc_id", "source", ids.alias("piece_ids")).withColumn("n_pieces", F.coalesce(F.size("piece_ids"), F.lit(0)))
+    ids = encode_texts(docs, tokenizer_file("piece_bpe_32k.model"), keep=["doc_id", "source"])
+    return ids.withColumn("n_pieces", F.coalesce(F.size("piece_ids"), F.lit(0)))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -6,12 +6,14 @@ an empty text has no ids.  Unpaired surrogates cannot occur in Spark strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from fxspark.llm.unigram import MARK, DoubleArrayTrie, Vocabulary, best_first_steps, join_parts, load_vocabulary, marked_parts, part_bytes, text_groups
 
@@ -83,15 +85,26 @@ def encoder(model_file: str) -> PieceEncoder:
     return _encoders[model_file]
 
 
-def encode_pieces(text: Column, model_file: str) -> Column:
-    """Array of the text's piece ids."""
+def encode_texts(docs: DataFrame, model_file: str, keep: Sequence[str], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` and ``piece_ids``, the ids of its text.
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        coder = encoder(model_file)
-        return pd.Series([ids for group in text_groups(texts) for ids in coder.encode(group)], dtype="object")
+    Rows leave a task group by group, so it never holds the ids of more than some 100,000 characters and one text.
+    """
+    rows = docs.select(*[F.col(c) for c in keep], F.col(text_col).alias("piece_ids"))
+    schema = StructType([*rows.schema.fields[:-1], StructField("piece_ids", ArrayType(IntegerType()))])
 
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = encoder(model_file)
+        for batch in batches:
+            done = 0
+            for group in text_groups(t.as_py() for t in batch.column(len(keep))):
+                found = list(coder.encode(group))
+                part = batch.slice(done, len(group))
+                ids = pa.array(found, pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=part.schema.names)
+                done += len(group)
+
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:

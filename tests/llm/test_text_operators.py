@@ -22,7 +22,7 @@ from fxspark.llm.exact_dedup import exact_duplicates, grow_directory, keep_one_c
 from fxspark.llm.linear import features, fit
 from fxspark.llm.mixing import mix, mixed_documents
 from fxspark.llm.ngram_join import keep_one_of_each_group, least_difference, near_duplicate_groups, parity_sketch, shingles, signatures, split_words
-from fxspark.llm.pieces import PieceEncoder, decode_pieces, encode_and_check, encode_pieces
+from fxspark.llm.pieces import PieceEncoder, decode_pieces, encode_and_check, encode_texts
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import TokenCounter, token_count
 from fxspark.llm.token_files import open_block, read_tokens, write_token_files
@@ -211,8 +211,9 @@ def test_segmentation_matches_plain_viterbi():
 def test_pieces_round_trip_in_spark(spark, tokenizer_dir):
     model = f"{tokenizer_dir}/piece_bpe_32k.model"
     docs = _docs(spark, [(i, t, None) for i, t in enumerate(ODD_TEXTS)])
-    ids = encode_pieces(F.col("text"), model)
-    rows = docs.select("text", ids.alias("ids"), token_count(F.col("text"), model).alias("n")).withColumn("back", decode_pieces(F.col("ids"), model)).collect()
+    coded = encode_texts(docs, model, keep=["doc_id", "text"]).withColumnRenamed("piece_ids", "ids")
+    rows = coded.select("text", "ids", token_count(F.col("text"), model).alias("n")).withColumn("back", decode_pieces(F.col("ids"), model)).collect()
+    assert sorted(map(str, (r.text for r in rows))) == sorted(map(str, ODD_TEXTS))
     assert all(r.back == r.text and r.n == len(r.ids or []) for r in rows)
     checked = docs.select(encode_and_check(F.col("text"), model).alias("c")).select("c.*").collect()
     assert [r.piece_ids for r in checked] == [r.ids for r in rows] and all(r.same_text for r in checked)
