@@ -110,6 +110,10 @@ def recent_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.recent_status_counts(read_requests(spark, tables_dir))
 
 
+def unfinished_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.unfinished_requests(read_requests(spark, tables_dir))
+
+
 def request_rates_brief_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.request_rates_brief_history(*_log(spark, tables_dir))
 
@@ -269,17 +273,17 @@ def append_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
-def jdbc_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy both tables to an in-process Derby database and read them back in id ranges.
+def jdbc_tables(spark: SparkSession, tables_dir: str, url: str | None = None, driver: str = DERBY_DRIVER) -> DataFrame:
+    """Copy both tables to the database at ``url`` and read them back in id ranges.
 
-    The in-memory database lives as long as this process, which is where the
-    returned DataFrame is evaluated; a deployment passes its own JDBC URL to
-    ``fxspark.sources.jdbc.copy_tables``.
+    Without a URL this is a Derby database in memory, which only this process
+    sees: enough for a local session, while a cluster needs a database that
+    its executors can reach.
     """
-    url = f"jdbc:derby:memory:fx_{uuid.uuid4().hex};create=true"
+    url = url or f"jdbc:derby:memory:fx_{uuid.uuid4().hex};create=true"
     requests, responses = _log(spark, tables_dir)
     parts = spark.sparkContext.defaultParallelism
-    back_requests, _back_responses = jdbc.copy_tables(spark, requests, responses, url, parts, DERBY_DRIVER)
+    back_requests, _back_responses = jdbc.copy_tables(spark, requests, responses, url, parts, driver)
     return back_requests
 
 

@@ -137,12 +137,17 @@ def currency_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def recent_request_groups(requests: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
     """The newest ``limit`` distinct request rows, with how often each is stored.
 
-    A top-k: each task keeps its own best ``limit`` rows before one merge.
+    Each task first keeps only the rows with the ``limit`` newest (time, id) of every day, all copies included, so the
+    grouping never shuffles the whole log.
     """
+    newest = (F.col("timestamp").desc_nulls_first(), F.col("id").desc())
+    rank = F.dense_rank().over(Window.partitionBy(F.to_date("timestamp")).orderBy(*newest))
     return (
-        requests.groupBy("id", "timestamp", "request_type", "status", "error_message")
+        requests.withColumn("_rank", rank)
+        .where(F.col("_rank") <= limit)
+        .groupBy("id", "timestamp", "request_type", "status", "error_message")
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .orderBy(F.col("timestamp").desc_nulls_first(), F.col("id").desc())
+        .orderBy(*newest)
         .limit(limit)
     )
 
@@ -151,14 +156,13 @@ def recent_requests(requests: DataFrame, responses: DataFrame, limit: int = HIST
     """The newest ``limit`` requests with type, error, rate count and rate list.
 
     The limit is applied to the request log first; only rates of those
-    requests are then picked out of the rate table by a broadcast of at most
-    ``limit`` ids, so the rate table is filtered where it is read instead of
-    being shuffled.
+    requests are then picked out of the rate table.  For a small ``limit`` Spark
+    broadcasts the ids, so the rate table is filtered where it is read.
     """
     top = recent_request_groups(requests, limit)
     ids = top.select(F.col("id").alias("top_id")).distinct()
     rates = _rates(responses)
-    picked = rates.join(F.broadcast(ids), rates["res_request_id"] == ids["top_id"], "left_semi")
+    picked = rates.join(ids, rates["res_request_id"] == ids["top_id"], "left_semi")
     # Each stored copy of a request row pairs with its rates again.
     copies = top.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return (
@@ -193,6 +197,18 @@ def recent_status_counts(requests: DataFrame, limit: int = HISTORY_LIMIT) -> Dat
     )
 
 
+def unfinished_requests(requests: DataFrame) -> DataFrame:
+    """Attempts logged as started that never got an outcome, as after a crash.
+
+    An attempt's outcome is any row under the id after its ``pending`` row whose status is not ``pending``.  One row per
+    id, with the earliest time among its pending rows.
+    """
+    pending = F.col("status").eqNullSafe("pending")
+    started = requests.where(pending).groupBy(F.col("id").alias("request_id")).agg(F.min("timestamp").alias("started_at"))
+    settled = requests.where(~pending).select(F.try_subtract("id", F.lit(1)).alias("request_id"))
+    return started.join(settled, "request_id", "left_anti")
+
+
 def request_rates_brief_history(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Short listing: request, time, status, currency and rate, newest first."""
     return request_history(requests, responses).select(
@@ -373,7 +389,7 @@ def rate_jumps(
         keys=["currency_code"],
         order=["rate_timestamp", "res_id", "rate"],
         values=[],
-        day=F.to_date("rate_timestamp"),
+        buckets=[F.floor(ntz_micros(F.col("rate_timestamp")) / F.lit(60_000_000)), F.when(F.col("rate_timestamp").isNull(), F.floor(F.col("res_id") / F.lit(100_000)))],
     ).where(F.col("prev_res_id").isNotNull())
     ratio, pct = _percentage_change(F.col("rate"), F.col("prev_rate"))
     limit = F.lit(threshold_percent).cast("decimal(20,6)") / F.lit(100)

@@ -52,6 +52,28 @@ def _hour_index(ts):
     return F.floor(ntz_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
 
 
+def _neighbours(instants: DataFrame) -> DataFrame:
+    """Each instant ``t`` with the next later one, ``next_t``; the last one is left out.
+
+    Pairs inside a minute come from a window over that minute, those between the minutes of a day from a window over
+    one row per minute, and those between days from one row per day.
+    """
+    spans = instants.select(F.col("t").alias("first_t"), F.col("t").alias("last_t"))
+    found = []
+    for micros in (60_000_000, 86_400_000_000, None):
+        bucket = F.floor(ntz_micros(F.col("first_t")) / F.lit(micros)) if micros else F.lit(0)
+        spans = spans.withColumn("bucket", bucket)
+        after = F.lead("first_t").over(Window.partitionBy("bucket").orderBy("first_t"))
+        found.append(spans.select(F.col("last_t").alias("t"), after.alias("next_t")).where(F.col("next_t").isNotNull()))
+        spans = spans.groupBy("bucket").agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+#: An outage is listed under at most 33 stretches of 1, 32, 32**2, ... hours; six lengths span all timestamps.
+_STRETCH_BITS = 5
+_LEVELS = range(6)
+
+
 def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
     """Periods longer than ``gap`` between consecutive successful polls.
 
@@ -59,47 +81,37 @@ def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFr
     with the number of other polls strictly between them.  No row before the
     first or after the last success.
 
-    No step orders all polls in one task.  Success instants are collapsed and
-    bucketed by day: consecutive pairs inside a day come from a window over
-    that day, and the pair that crosses into the next non-empty day from a
-    window over one summary row per day.  Failed polls are then matched to the
-    outages by an equi-join on the hour they fall in (each outage lists the
-    hours it spans), a range join that adaptive execution can broadcast or
-    split when one hour is hot, and counted with partial aggregation.
+    No step orders all polls in one task (see ``_neighbours``).  Failed polls
+    are matched to outages by an equi-join on stretches of hours, whose length
+    grows with the outage, so a long outage is listed as briefly as a short one.
     """
     # Every branch below starts from this one projection, so Spark computes
     # the per-poll outcomes once and reuses that shuffle in each branch.
     marks = outcomes.select(
         F.col("outcome_time").alias("t"), (F.col("status") == "success").alias("is_ok")
     ).where(F.col("t").isNotNull())
-    ok = marks.where(F.col("is_ok")).select("t").distinct().withColumn("day", F.to_date("t"))
-    inside = (
-        ok.withColumn("next_t", F.lead("t").over(Window.partitionBy("day").orderBy("t")))
-        .where(F.col("next_t").isNotNull())
-        .select("t", "next_t")
-    )
-    days = ok.groupBy("day").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    across = (
-        days.withColumn("next_t", F.lead("first_t").over(Window.orderBy("day")))
-        .where(F.col("next_t").isNotNull())
-        .select(F.col("last_t").alias("t"), "next_t")
-    )
+    ok = marks.where(F.col("is_ok")).select("t").distinct()
     micros = _micros_between(F.col("t"), F.col("next_t"))
     gaps = (
-        inside.unionByName(across)
+        _neighbours(ok)
         .withColumn("_us", micros)
         .where(F.col("_us") > F.lit(int(gap.total_seconds() * 1_000_000)))
         .select(F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"), "_us")
     )
 
-    gap_hours = gaps.select(
-        "gap_start",
-        "gap_end",
-        F.explode(F.sequence(_hour_index(F.col("gap_start")), _hour_index(F.col("gap_end")))).alias("_hour"),
-    )
-    failed = marks.where(~F.col("is_ok")).select("t").withColumn("_hour", _hour_index(F.col("t")))
+    first, last = _hour_index(F.col("gap_start")), _hour_index(F.col("gap_end"))
+    level = F.lit(_LEVELS[-1])
+    for n in reversed(_LEVELS[:-1]):
+        level = F.when(last - first <= 1 << _STRETCH_BITS * (n + 1), F.lit(n)).otherwise(level)
+    listed = gaps.select("gap_start", "gap_end", first.alias("first"), last.alias("last"), level.alias("level"))
+    shift = f"{_STRETCH_BITS} * level"
+    stretches = F.expr(f"sequence(shiftright(first, {shift}), shiftright(last, {shift}))")
+    listed = listed.select("gap_start", "gap_end", "level", F.explode(stretches).alias("stretch"))
+    hour = _hour_index(F.col("t"))
+    places = [F.struct(F.lit(n).alias("level"), F.shiftright(hour, _STRETCH_BITS * n).alias("stretch")) for n in _LEVELS]
+    failed = marks.where(~F.col("is_ok")).select("t", F.inline(F.array(*places)))
     counts = (
-        failed.join(gap_hours, "_hour")
+        failed.join(listed, ["level", "stretch"])
         .where((F.col("t") > F.col("gap_start")) & (F.col("t") < F.col("gap_end")))
         .groupBy("gap_start", "gap_end")
         .agg(F.count(F.lit(1)).alias("failed_polls"))

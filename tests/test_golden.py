@@ -263,3 +263,21 @@ def test_only_whole_json_texts_are_json(spark):
     assert [r.body for r in found if r.ok] == good
     text = spark.createDataFrame([("0.92",), ("0.92\n",), ("+1e-9",), ("0,92",)], "t string")
     assert [r[0] for r in text.select(is_numeric_text(F.col("t"))).collect()] == [True, False, True, False]
+
+
+def test_unfinished_requests(spark):
+    """Made-up log: 1 got an outcome, 3 and 7 did not, and 3 was logged twice."""
+    at = [T(2026, 1, 1, h) for h in range(4)]
+    log = [(1, at[0], "pending"), (2, at[1], None), (3, at[2], "pending"), (3, at[1], "pending"), (4, at[3], "pending"), (5, at[3], "Success"), (7, None, "pending")]
+    requests = spark.createDataFrame(log, "id long, timestamp timestamp_ntz, status string")
+    assert sorted(rows(A.unfinished_requests(requests))) == [(3, at[1]), (7, None)]
+
+
+def test_outage_of_two_thousand_years(spark):
+    """Made-up outcomes: one success in the year 1 and one in 2026, with failures between and outside."""
+    from fxspark.plans.feed import feed_outages
+
+    times = [(T(1, 1, 1), "success"), (T(900, 5, 5), "error"), (T(2025, 12, 31), "error"), (T(2026, 1, 1), "success"), (T(2026, 1, 2), "error")]
+    outcomes = spark.createDataFrame(times, "outcome_time timestamp_ntz, status string")
+    (found,) = rows(feed_outages(outcomes))
+    assert found[:2] == (T(1, 1, 1), T(2026, 1, 1)) and found[3] == 2

@@ -92,3 +92,10 @@ def test_stream_paths_parse_each_landing_once(spark, sf0001):
     targets = target_list(read_tracked(spark, sf0001))
     for df in (S.latest_rate_state(polls, targets), P.missing_currencies(P.poll_outcomes(polls, targets))):
         assert optimized_text(df).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("name", ["recent_requests", "recent_status_counts"])
+def test_request_log_is_trimmed_before_its_first_shuffle(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    log = text[: text.index("ReadSchema: struct<id:bigint,timestamp:timestamp_ntz,request_type")]
+    assert "WindowGroupLimit" in log[log.rindex("Exchange hashpartitioning") :]
