@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from fxspark.schemas import POLLS_SCHEMA
 
@@ -15,36 +16,59 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def read_polls(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Landed JSON lines, as a table or a stream: ``line`` as landed, ``source_file``, and the fields of the record.
+
+    Every line is parsed whole, so whether it fits the schema does not depend on the columns that a query reads.  Blank
+    lines are no records.
+    """
+    schema = T.StructType([*POLLS_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    }
+    lines = reader.format("text").load(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
+    record = F.from_json("line", schema, options)
+    return lines.where(F.trim("line") != "").select("line", "source_file", F.inline_outer(F.array(record)))
+
+
+def _fits() -> Column:
+    return F.col(CORRUPT).isNull() & F.col("poll_id").isNotNull()
+
+
+def fitting(lines: DataFrame) -> DataFrame:
+    """The polls of the lines (see ``read_lines``) that fit the schema."""
+    return lines.where(_fits()).select(*POLLS_SCHEMA.fieldNames())
+
+
+def misfits(lines: DataFrame) -> DataFrame:
+    """The lines that are no polls, character for character, with their files."""
+    return lines.where(~_fits()).select("source_file", F.col("line").alias("record"))
+
+
+def read_polls(spark: SparkSession, path: str, fmt: str = "parquet", keep_in: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read landed polls with the fixed schema; return ``(polls, quarantine)``.
 
     ``fmt`` is ``'parquet'`` or ``'json'`` (JSON lines).  Values are kept as
     landed: text byte for byte, timestamps without a zone.  A JSON record that
     does not fit the schema (a non-integer ``poll_id``, a malformed line, a
     missing ``poll_id``) is not returned; it goes to the quarantine output with
-    the file it came from.  Parquet landings carry their types, so they are read
-    as they are; a file whose types conflict with the schema fails the read.
+    the file it came from.  ``keep_in`` names a folder to which the quarantine
+    is appended as a table; the second result is then all that it holds.
+    Parquet landings carry their types, so they are read as they are; a file
+    whose types conflict with the schema fails the read.
     """
     if fmt == "parquet":
-        polls = spark.read.schema(POLLS_SCHEMA).parquet(path)
-        return polls, spark.createDataFrame([], QUARANTINE_SCHEMA)
-    if fmt != "json":
+        polls, quarantine = spark.read.schema(POLLS_SCHEMA).parquet(path), spark.createDataFrame([], QUARANTINE_SCHEMA)
+    elif fmt == "json":
+        lines = read_lines(spark.read, path)
+        polls, quarantine = fitting(lines), misfits(lines)
+    else:
         raise ValueError(f"unsupported landing format: {fmt}")
-    schema = T.StructType(list(POLLS_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-        .json(path)
-        .withColumn("_source_file", F.col("_metadata.file_path"))
-    )
-    bad = F.col(CORRUPT).isNotNull() | F.col("poll_id").isNull()
-    polls = raw.where(~bad).select(*POLLS_SCHEMA.fieldNames())
-    quarantine = raw.where(bad).select(
-        F.col("_source_file").alias("source_file"),
-        F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*POLLS_SCHEMA.fieldNames()))).alias("record"),
-    )
+    if keep_in:
+        quarantine.write.mode("append").parquet(keep_in)
+        quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(keep_in)
     return polls, quarantine
 
 
