@@ -9,8 +9,8 @@ which rejects truncation, single quotes, bare ``NaN`` and repeated keys.  The
 rate map keeps each value's text exactly as written (``0.9100`` stays
 ``0.9100``, ``8.8e-01`` stays ``8.8e-01``), which no JSON reader in Spark
 does, so its entries are read with a tokenising regular expression over the
-raw object text and cross-checked against the Variant; when the two disagree
-(nested values, escaped member names) the Variant's rendering is used.
+raw object text.  For a body with nested values or escaped member names the
+numbers come from a scan of all its tokens, other values from the Variant.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ _PAIR = '"([^"\\\\]*(?:\\\\.[^"\\\\]*)*)"' + _WS + ":" + _WS + "(" + _STRING + "
 # A JSON number, or the text of a signed decimal or exponent number.
 NUMERIC_TEXT = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
+# Any token of JSON text: a string, a mark, or a number or word.
+_TOKEN = _STRING + "|[{}\\[\\]:,]|[^{}\\[\\]:,\"\\s]+"
+
 RATES_STATES = ("absent", "null", "object", "other")
 
 
@@ -88,6 +91,48 @@ def _unescape(quoted_inner: Column) -> Column:
     return F.when(F.instr(quoted_inner, "\\") > 0, decoded).otherwise(quoted_inner)
 
 
+def written_numbers(body: Column) -> Column:
+    """Numbers as written among the members of a JSON object and of its ``conversion_rates``.
+
+    An array of (rate, name, text); ``rate`` marks members of ``conversion_rates``.
+    """
+    start = F.struct(
+        F.lit(0).alias("depth"),
+        F.lit(False).alias("inside"),
+        F.lit("").alias("before"),
+        F.lit("").alias("name"),
+        F.array().cast("array<struct<rate:boolean,name:string,text:string>>").alias("found"),
+    )
+
+    def step(at: Column, token: Column) -> Column:
+        depth, before, name = at["depth"], at["before"], at["name"]
+        opens, closes, value = token.isin("{", "["), token.isin("}", "]"), before == ":"
+        number = value & token.rlike("^[-0-9]") & ((depth == 1) | (at["inside"] & (depth == 2)))
+        entry = F.struct((depth == 2).alias("rate"), name.alias("name"), token.alias("text"))
+        return F.struct(
+            (depth + F.when(opens, 1).when(closes, -1).otherwise(0)).alias("depth"),
+            F.when(opens & (depth == 1), value & (token == "{") & (name == "conversion_rates"))
+            .when(closes & (depth == 2), False)
+            .otherwise(at["inside"])
+            .alias("inside"),
+            token.alias("before"),
+            F.when(token == ":", _unescape(before.substr(F.lit(2), F.length(before) - 2))).otherwise(name).alias("name"),
+            F.when(number, F.concat(at["found"], F.array(entry))).otherwise(at["found"]).alias("found"),
+        )
+
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_TOKEN), F.lit(0)), start, step, lambda at: at["found"])
+
+
+def _written(numbers: Column, rate: bool, name: Column) -> Column:
+    """The text of one of ``written_numbers``, or NULL when that member is no number."""
+    return F.get(F.filter(numbers, lambda n: (n["rate"] == F.lit(rate)) & (n["name"] == name)), F.lit(0))["text"]
+
+
+def member_text(body: Column, name: str, text: Column) -> Column:
+    """The top-level member ``name``, whose text is ``text``, with a number as written."""
+    return F.when(text.rlike("^[-0-9]"), F.coalesce(_written(written_numbers(body), False, F.lit(name)), text)).otherwise(text)
+
+
 def raw_rate_map(body: Column, rates_variant: Column) -> Column:
     """The ``conversion_rates`` object as ``map<string,string>`` of values as written.
 
@@ -99,7 +144,7 @@ def raw_rate_map(body: Column, rates_variant: Column) -> Column:
     once and that member's value is a flat object (no nested objects or
     arrays); inside JSON strings the name cannot match, as its quotes are
     escaped there.  Otherwise the map is built from the Variant, whose number
-    text is normalised.
+    text is normalised, and from the numbers as written.
     """
     obj = F.regexp_extract(body, _RATES_OBJECT, 1)
     keys = F.regexp_extract_all(obj, F.lit(_PAIR), 1)
@@ -114,7 +159,12 @@ def raw_rate_map(body: Column, rates_variant: Column) -> Column:
     named_once = F.size(F.split(body, _RATES_NAME, -1)) == 2
     raw = (obj != "") & named_once
     variant_map = F.try_variant_get(rates_variant, "$", "map<string,variant>")
-    from_variant = F.transform_values(variant_map, lambda _k, x: _variant_value_text(x))
+
+    def with_numbers(numbers: Column) -> Column:
+        return F.transform_values(variant_map, lambda k, x: F.coalesce(_written(numbers, True, k), _variant_value_text(x)))
+
+    # The scan is the only item of an array, so that it runs once and not for every member.
+    from_variant = F.element_at(F.transform(F.array(written_numbers(body)), with_numbers), 1)
     return F.when(raw, F.map_from_arrays(dkeys, dvals)).otherwise(from_variant)
 
 

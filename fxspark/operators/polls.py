@@ -24,6 +24,7 @@ from fxspark.functions.payload import (
     is_numeric_text,
     json_value,
     member,
+    member_text,
     raw_rate_map,
     variant_text,
 )
@@ -116,8 +117,13 @@ def with_reply(polls: DataFrame, replies_only: bool = False) -> DataFrame:
 
 def with_payload(polls: DataFrame) -> DataFrame:
     """``with_reply`` plus ``rates``: the rate object as a map of value texts as written."""
-    return with_reply(polls).withColumn(
-        "rates", F.when(F.col("rates_state") == "object", raw_rate_map(F.col("body"), F.col("_cr")))
+    body = F.col("body")
+    return with_reply(polls).withColumns(
+        {
+            "rates": F.when(F.col("rates_state") == "object", raw_rate_map(body, F.col("_cr"))),
+            "result": member_text(body, "result", F.col("result")),
+            "error_type": member_text(body, "error-type", F.col("error_type")),
+        }
     ).drop("_cr")
 
 

@@ -232,14 +232,17 @@ def test_decode_payload_rate_maps(spark):
         '{"conversion_rates": {"EUR": 1}, "meta": {"conversion_rates": {"GBP": 2}}}',
         '{"meta": {"conversion_rates": {"GBP": 2}}}',
         '{"result": 5, "error-type": {"x": [1, 2]}, "conversion_rates": [1]}',
+        '{"result": "2", "m": {"GBP": 7.0, "error-type": 8.0}, "error-type": 1.50, "conversion_rates": {"A,:{": [1.0], "\\u0047BP": 8.80e-01, "T": "1.0"}}',
     ]
     df = spark.createDataFrame([poll(i, at, at, b) for i, b in enumerate(bodies)], POLLS_SCHEMA)
     got = {r["poll_id"]: r for r in P.decode_payload(df).collect()}
     assert got[0]["rates"] == {"EUR": "0.9100", "GBP": "0.80", "X": None, "T": "true"}
-    assert got[1]["rates"] == {"EUR": "0.91", "N": '{"a":1}'}
+    assert got[1]["rates"] == {"EUR": "0.9100", "N": '{"a":1}'}
     assert got[2]["rates"] == {"EUR": "1"} and got[2]["result"] is None
     assert (got[3]["rates_state"], got[3]["rates"]) == ("absent", None)
     assert (got[4]["result"], got[4]["error_type"], got[4]["rates_state"]) == ("5", '{"x":[1,2]}', "other")
+    assert (got[5]["result"], got[5]["error_type"]) == ("2", "1.50")
+    assert {k: got[5]["rates"][k] for k in ("GBP", "T")} == {"GBP": "8.80e-01", "T": "1.0"}
 
 
 def test_currency_staleness(tables):
