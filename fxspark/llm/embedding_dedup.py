@@ -1,13 +1,11 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all vectors with the same label.
 
-In each pass a vector's signs against random directions form a binary key.  Vectors with the same label are ordered by
-that key, and each is compared with the next ``window`` ones.  Close vectors share long key prefixes, so they meet in at
-least one pass with high probability; only pairs whose cosine in double precision reaches the threshold are linked.  The
-links of all passes together form groups.
+A label's vectors are dealt into blocks of a bounded size, and every two blocks meet in one task, which compares them by
+matrix products.  So no pair whose cosine in double precision reaches the threshold is missed, however large the label is.
+The work grows with the square of a label's size and spreads over as many tasks as it has pairs of blocks.
 
-Within a group every link is counted, also those between vectors that never met in a window.  Angles to the group's mean
-direction settle most of them: two vectors whose angles add up to less than the threshold's angle are surely linked.  The
-rest are compared in blocks.  Pairs are never written out.
+Pairs are never written out: a task returns for each vector its number of links there and the smallest vector that it
+reaches through them.  These form the groups.
 
 Vectors that are null, zero or hold null or non-finite components, and those with a null label, link with nothing.  A
 shorter vector counts as if zeros followed.  Rows that share an id are one vector; every row is returned.
@@ -15,31 +13,17 @@ shorter vector counts as if zeros followed.  Rows that share an id are one vecto
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.llm.components import connected_components, local_roots
 from fxspark.llm.frames import cut_lineage
 
-PASSES = 16
-WINDOW = 32
-KEY_BITS = 62
-#: Width of the rings around a group's mean direction, in radians, and most vectors of a block on average.
-RING = 0.02
-BLOCK = 1024
-
-
-def _unit(vectors: pa.Array) -> np.ndarray:
-    rows = np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+#: Components of all vectors of a block together, on average, and vectors on each side of one matrix product.
+BLOCK = 1 << 20
+TILE = 1024
 
 
 def _usable(vector: str) -> Column:
@@ -49,97 +33,67 @@ def _usable(vector: str) -> Column:
     return c.isNotNull() & finite & F.exists(c, lambda x: x != 0)
 
 
-def _pass_keys(rows: DataFrame, passes: int) -> DataFrame:
-    """Each vector once per pass with its sort key."""
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = 1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64)
-        for batch in batches:
-            vectors = np.stack(batch.column(2).to_numpy(zero_copy_only=False)).astype(np.float64)
-            for number in range(passes):
-                directions = np.random.default_rng([number, vectors.shape[1]]).standard_normal((vectors.shape[1], KEY_BITS))
-                key = pa.array((vectors @ directions > 0) @ powers)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), number, np.int32)), key, *batch.columns], names=["pass", "key", "id", "label", "vector"])
-
-    return rows.mapInArrow(keys, "pass int, key long, id long, label long, vector array<double>")
-
-
-def _window_links(rows: DataFrame, threshold: float, window: int) -> DataFrame:
-    """Links between neighbours in key order, reduced to one per vector and task."""
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            group = np.column_stack([batch.column(0).to_numpy(), batch.column(3).to_numpy()])
-            rows = (group, batch.column(2).to_numpy(), _unit(batch.column(4)))
-            if tail is not None:
-                rows = tuple(np.concatenate([t, r]) for t, r in zip(tail, rows, strict=True))
-            group, ids, vectors = rows
-            first, second = [ids[:0]], [ids[:0]]
-            for step in range(1, min(window, len(ids) - 1) + 1):
-                close = np.einsum("ij,ij->i", vectors[:-step], vectors[step:]) >= threshold
-                close &= (group[:-step] == group[step:]).all(axis=1)
-                first.append(ids[:-step][close])
-                second.append(ids[step:][close])
-            nodes, roots = local_roots(np.concatenate(first), np.concatenate(second))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["a", "b"])
-            tail = tuple(r[-window:] for r in rows)
-
-    ordered = rows.repartitionByRange("pass", "label", "key").sortWithinPartitions("pass", "label", "key", "id")
-    return ordered.mapInArrow(links, "a long, b long")
-
-
-def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """Exact number of links of every vector within its group: columns id and n_links."""
-    limit = math.acos(threshold)
-    rings = int((limit - 1e-6) / RING)  # rings i and j are surely linked if i + j + 2 <= rings
-    centres = members.groupBy("component").agg(vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("centre"))
-
-    @F.pandas_udf("int")
-    def ring(vectors: pd.Series, centre: pd.Series) -> pd.Series:
-        a, b = np.stack(vectors), np.stack(centre)
-        cosine = np.einsum("ij,ij->i", a, b) / np.maximum(np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1), 1e-300)
-        return pd.Series((np.arccos(np.clip(cosine, -1, 1)) / RING).astype(np.int32))
-
-    placed = cut_lineage(members.join(centres, "component").select("component", "id", "vector", ring("vector", "centre").alias("ring")))
-    sizes = placed.groupBy("component", "ring").agg(F.count("*").alias("members"))
-    near = sizes.select("component", F.col("ring").alias("other"), F.col("members").alias("there"))
-    apart = F.col("ring") + F.col("other") + 2 > rings
-    sure = sizes.join(near, "component").filter(~apart).groupBy("component", "ring").agg(F.sum("there").alias("sure"))
-    own = F.when(2 * F.col("ring") + 2 <= rings, 1).otherwise(0)
-    certain = placed.select("component", "ring", "id").join(sure, ["component", "ring"]).select("id", (F.col("sure") - own).alias("n"))
-
-    spread = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK).cast("int"))
-    blocks = placed.join(sizes, ["component", "ring"]).groupBy("component", "ring", spread.alias("part"))
-    blocks = cut_lineage(blocks.agg(F.collect_list("id").alias("ids"), F.flatten(F.collect_list("vector")).alias("data")))
-    others = blocks.select("component", F.col("ring").alias("other"), F.col("ids").alias("other_ids"), F.col("data").alias("other_data"))
-    unsure = blocks.join(others, "component").filter(apart & (F.abs(F.col("ring") - F.col("other")) <= rings + 2))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, data, other_ids, other_data in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns), strict=True):
-                a, b = (d.reshape(len(i), -1) for d, i in ((data, ids), (other_data, other_ids)))
-                a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (a, b))
-                linked = (a @ b.T >= threshold) & (ids[:, None] != other_ids)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(axis=1))], names=["id", "n"])
-
-    compared = unsure.select("ids", "data", "other_ids", "other_data").mapInArrow(compare, "id long, n long")
-    return certain.union(compared).groupBy("id").agg(F.sum("n").alias("n_links"))
-
-
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+def _block_pairs(rows: DataFrame, block: int) -> DataFrame:
+    """Each vector once for every pair of blocks that its own block is in; ``first`` tells the pair's first block."""
+    large = rows.groupBy("label").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).filter("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = rows.join(F.broadcast(large), "label", "left").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return met.select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("first"), "id", "vector")
+
+
+def _joined(root: np.ndarray, linked: np.ndarray, rows: slice, columns: slice) -> np.ndarray:
+    """``root``, the smallest place that each place reaches, after adding the links between two ranges of places."""
+    while True:
+        apart = linked & (root[rows, None] != root[columns])
+        found = np.flatnonzero(apart.any(axis=1))
+        if not len(found):
+            return root
+        nodes, least = local_roots(root[rows][found], root[columns][apart[found].argmax(axis=1)])
+        moved = np.arange(len(root))
+        moved[nodes] = least
+        root = moved[root]
+
+
+def _links(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Columns id, root and n: for each vector with links in a pair of blocks, the smallest id reached there and their number."""
+
+    def compare(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by([("first", "descending"), ("id", "ascending")]).combine_chunks()
+        ids = pair["id"].to_numpy()
+        vectors = pair["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        same = pair["low"][0] == pair["high"][0]
+        middle = int(np.count_nonzero(pair["first"].to_numpy()))
+        counts, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        for i in range(0, middle, TILE):
+            rows = slice(i, min(i + TILE, middle))
+            for j in range(i if same else middle, len(ids), TILE):
+                columns = slice(j, j + TILE)
+                linked = vectors[rows] @ vectors[columns].T >= threshold
+                if same and i == j:
+                    np.fill_diagonal(linked, False)
+                if linked.any():
+                    counts[rows] += linked.sum(axis=1)
+                    if not same or i != j:
+                        counts[columns] += linked.sum(axis=0)
+                    root = _joined(root, linked, rows, columns)
+        own = np.flatnonzero(counts)
+        return pa.table({"id": ids[own], "root": ids[root[own]], "n": counts[own]})
+
+    return pairs.groupBy("label", "low", "high").applyInArrow(compare, "id long, root long, n long")
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", block: int = BLOCK) -> DataFrame:
     """One row per row of ``vectors``: the id, n_links, component_id (smallest id of its group) and kept."""
     ready = vectors.filter(_usable(vector_col) & F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     rows = ready.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     padding = F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))
     rows = rows.withColumn("vector", F.concat("vector", padding)).dropDuplicates(["id"])
-    groups = cut_lineage(connected_components(_window_links(_pass_keys(rows, passes), threshold, window)))
-    members = rows.join(groups, rows["id"] == groups["node"]).select("component", "id", "vector")
-    counts = groups.join(_link_counts(members, threshold), F.col("node") == F.col("id"), "left")
-    found = counts.select("node", "component", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    links = cut_lineage(_links(_block_pairs(rows, max(1, block // longest)), threshold))
+    counts = links.groupBy("id").agg(F.sum("n").alias("n_links"))
+    found = connected_components(links.select("id", "root")).join(counts, F.col("node") == F.col("id")).select("node", "component", "n_links")
     own = F.col(id_col).cast("long")
     component = F.coalesce("component", own)
     joined = vectors.select(id_col).join(found, own == F.col("node"), "left")

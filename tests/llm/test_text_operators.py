@@ -151,6 +151,22 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert all(r.n_links == 0 and r.kept and r.component_id == r.vec_id for r in found if r.vec_id >= 900)
 
 
+def test_near_duplicate_vectors_in_a_crowded_label(spark):
+    """Pairs are found among vectors that all point much the same way, also across blocks."""
+    rng = np.random.default_rng(6)
+    units = lambda n: (v := rng.standard_normal((n, 64))) / np.linalg.norm(v, axis=1, keepdims=True)
+    vectors = 1.7 * units(1) + units(4000)
+    vectors[:400] = vectors[400:800] + 0.7 * units(400)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.93) & ~np.eye(4000, dtype=bool)
+    groups = _groups(zip(*np.nonzero(close), strict=True), range(4000))
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    expected = {i: (int(close[i].sum()), groups[i]) for i in range(4000)}
+    assert close.sum() > 400
+    assert {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(rows).collect()} == expected
+    assert {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(rows, block=64 * 1500).collect()} == expected
+
+
 def test_mix_meets_its_budgets(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(_words(rng, rng.randint(1, 60))), rng.choice(["a", "b", "b", "b", "é", None])) for i in range(800)] + [(1, None, "a"), (None, "x y", None), (7, "", "empty")]
