@@ -97,14 +97,19 @@ def _needed(size: int, percent: int) -> int:
 
 
 def signatures(h: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set, of which two similar different sets share at least one.
+    """Signatures of one set, of which two similar sets share at least one; an empty set has none.
+
+    A set too small to be similar to a different one has a single signature, made of all its hashes.  Texts that repeat a
+    phrase a different number of times have such equal sets.
 
     ``frequent`` marks the frequent hashes.  Similar sets differ in size by less than a factor of two, so their numbers of
     hash classes, powers of two, differ by one step at most; the longer prefix allows for that.
     """
     size = len(h)
+    if not size:
+        return h
     if 100 * size < percent * (size + 1):
-        return h[:0]  # too small to be similar to a different set
+        return _scramble(_scramble(h).sum(keepdims=True))
     spare = size - _needed(size, percent)
     classes = 1 << max(0, (size // 32).bit_length() - 1)
     rare, common = h[~frequent], h[frequent]

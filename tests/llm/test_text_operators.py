@@ -110,6 +110,10 @@ def test_similar_sets_share_a_signature():
         if 100 * overlap >= 80 * (len(source) + len(other) - overlap) and not np.array_equal(source, other):
             a, b = (signatures(s, np.isin(s, common), 80) for s in (source, other))
             assert len(np.intersect1d(a, b))
+    for size in (1, 2, 3, 5, 6, 40):
+        for percent in (80, 100):
+            assert len(signatures(common[:size], np.ones(size, dtype=bool), percent))
+    assert not len(signatures(common[:0], np.ones(0, dtype=bool), 80))
 
 
 def test_near_duplicate_groups_match_all_pairs(spark):
@@ -123,6 +127,7 @@ def test_near_duplicate_groups_match_all_pairs(spark):
             copy[rng.randrange(len(copy))] = "new" + str(rng.random())[2:7]
         texts.append(" ".join(copy) if rng.random() < 0.7 else "\n".join(copy).upper())
     texts += [" ".join(_words(rng, 4) + passage) for _ in range(40)] + [" ".join(passage)]
+    texts += ["buy now " * n for n in (10, 12, 30)] + ["la " * n for n in (7, 9)] + ["one two three four " * n for n in (5, 6)]
     rows = [(1000 - i, t, None) for i, t in enumerate(texts)]
     docs = _docs(spark, rows)
     sets = {i: set(shingles(split_words(t), 5).tolist()) for i, t, _ in rows}
