@@ -92,8 +92,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each category for every document, and whether it counts as toxic."""
     docs = read_table(spark, tables_dir, "documents")
     chain = toxicity_chain(docs, read_table(spark, tables_dir, "labels"))
-    scored = docs.select("doc_id", toxicity_scores(chain, F.col("text")).alias("scores"))
-    return scored.select("doc_id", F.col("scores")[0].alias(f"{JUNK}_score"), F.col("scores")[1].alias(f"{TOXIC}_score"), is_toxic(chain, F.col("scores"), TOXIC).alias("is_toxic"))
+    scored = docs.select("doc_id", "text", toxicity_scores(chain, F.col("text")).alias("scores"))
+    return scored.select("doc_id", F.col("scores")[0].alias(f"{JUNK}_score"), F.col("scores")[1].alias(f"{TOXIC}_score"), is_toxic(chain, F.col("scores"), F.col("text"), TOXIC).alias("is_toxic"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ before it.  For training these come from models that did not see the row (out-of
 how far it may trust them.
 
 A category's threshold is the lowest one at which, out of fold, at most ``MAX_FALSE_SHARE`` of the rows without the
-category would be flagged.  Null and empty texts get the scores of the intercepts and are never flagged.
+category would be flagged.  Without such rows no text is flagged.  Texts that are null, empty or only white space get the
+scores of the intercepts and are never flagged.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -46,10 +48,10 @@ class Chain:
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """Lowest threshold between 0.2 and 0.9 that keeps false alarms within their share."""
+    """Lowest threshold between 0.2 and 0.9 that keeps false alarms within their share; infinite if no row can tell."""
     clean = np.sort(scores[labels == 0])[::-1]
     if not len(clean):
-        return 0.5
+        return math.inf
     allowed = int(MAX_FALSE_SHARE * len(clean))
     return float(np.clip(clean[min(allowed, len(clean) - 1)] * 1.05 + 0.01, 0.2, 0.9))
 
@@ -82,8 +84,10 @@ def train_toxicity(labelled: DataFrame, text: str, categories: Sequence[str], ma
     names = list(categories)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches)
-        yield pd.DataFrame({"chain": [pickle.dumps(fit_chain(rows["text"].tolist(), rows[list(marks)].to_numpy(), names))]})
+        held = list(batches)
+        if held:
+            rows = pd.concat(held)
+            yield pd.DataFrame({"chain": [pickle.dumps(fit_chain(rows["text"].tolist(), rows[list(marks)].to_numpy(), names))]})
 
     marks = [f"label_{i}" for i in range(len(names))]
     rows = labelled.select(F.col(text).alias("text"), *[F.col(c).cast("int").alias(m) for c, m in zip(names, marks, strict=True)])
@@ -102,13 +106,13 @@ def toxicity_scores(chain: Chain, text: Column) -> Column:
     return score(text)
 
 
-def is_toxic(chain: Chain, scores: Column, category: str) -> Column:
-    """Whether a text reaches the category's threshold."""
+def is_toxic(chain: Chain, scores: Column, text: Column, category: str) -> Column:
+    """Whether a text has words and reaches the category's threshold."""
     at = chain.categories.index(category)
-    return F.element_at(scores, at + 1) >= F.lit(chain.thresholds[at])
+    return F.coalesce(text.rlike(r"\S"), F.lit(False)) & (F.element_at(scores, at + 1) >= F.lit(chain.thresholds[at]))
 
 
 def without_category(docs: DataFrame, chain: Chain, category: str, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that do not count as ``category``."""
     rows = packed(docs, scores=toxicity_scores(chain, F.col(text)))
-    return rows.filter(~is_toxic(chain, F.col("scores"), category)).select("row.*")
+    return rows.filter(~is_toxic(chain, F.col("scores"), F.col("row")[text], category)).select("row.*")

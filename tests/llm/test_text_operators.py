@@ -26,7 +26,7 @@ from fxspark.llm.pieces import PieceEncoder, decode_pieces, encode_and_check, en
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import TokenCounter, token_count
 from fxspark.llm.token_files import open_block, read_tokens, write_token_files
-from fxspark.llm.toxicity import toxicity_scores, train_toxicity, without_category
+from fxspark.llm.toxicity import Chain, toxicity_scores, train_toxicity, without_category
 from fxspark.llm.unigram import Vocabulary
 from fxspark.llm.wavelet import WaveletMatrix
 
@@ -314,3 +314,13 @@ def test_classifiers_on_held_out_rows(spark):
     assert untrained.score(features("x")) == 0.5
     assert fit([], []).score(features(None)) == 0.5
     assert train_toxicity(train.limit(0), "text", ["toxic"]).probabilities("x") == [0.5]
+
+
+def test_nothing_is_toxic_without_labels_or_words(spark):
+    rows = _labelled(spark)
+    odd = _docs(spark, [(i, t, None) for i, t in enumerate(ODD_TEXTS)])
+    unlabelled = [rows.limit(0), rows.withColumn("toxic", F.lit(None).cast("int")), rows.repartition(3).filter("length(text) < 0"), rows.filter("toxic = 1")]
+    for labelled in unlabelled:
+        assert without_category(odd, train_toxicity(labelled, "text", ["toxic"]), "toxic").count() == len(ODD_TEXTS)
+    strict = Chain(["toxic"], [fit([], [])], [0.1])
+    assert {r.text for r in without_category(odd, strict, "toxic").collect()} == {None, "", " \t\n"}
