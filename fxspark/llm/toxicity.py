@@ -25,10 +25,10 @@ from fxspark.llm.frames import hashed_sample, packed
 from fxspark.llm.linear import Model, features, featurise, fit
 
 #: Most labelled documents to learn from.
-MAX_TRAINING_ROWS = 8_000
-FOLDS = 3
+MAX_TRAINING_ROWS = 12_000
+FOLDS = 4
 MAX_FALSE_SHARE = 0.001
-_SETTINGS = {"l1": 10.0, "alpha": 1.0, "epochs": 4}
+_SETTINGS = {"l1": 10.0, "alpha": 1.0, "epochs": 8}
 
 
 @dataclass
