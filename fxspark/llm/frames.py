@@ -18,7 +18,8 @@ def packed(df: DataFrame, **columns: Column) -> DataFrame:
 def hashed_sample(df: DataFrame, keys: Iterable[str], max_rows: int) -> DataFrame:
     """About ``max_rows`` rows of ``df``, all rows if it has no more, the same ones in every run.
 
-    A row is in or out by the hash of its keys, so no rows are moved to choose them.
+    A row is in or out by the hash of its keys, so no rows are moved to choose them.  Rows with equal keys come in together;
+    the keys should therefore include an id.
     """
     total = df.count()
     if total <= max_rows:

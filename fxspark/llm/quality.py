@@ -21,7 +21,7 @@ from fxspark.llm.linear import Model, features, featurise, fit
 MAX_TRAINING_ROWS = 12_000
 
 
-def train_quality(labelled: DataFrame, text: str, label: str, max_rows: int = MAX_TRAINING_ROWS) -> Model:
+def train_quality(labelled: DataFrame, text: str, label: str, max_rows: int = MAX_TRAINING_ROWS, id_col: str = "doc_id") -> Model:
     """Learn label 1 against label 0 from about ``max_rows`` rows of ``labelled``."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -31,8 +31,8 @@ def train_quality(labelled: DataFrame, text: str, label: str, max_rows: int = MA
             labels += batch["label"].tolist()
         yield pd.DataFrame({"model": [pickle.dumps(fit(rows, labels, l1=3.0))]})
 
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna(subset=["label"])
-    sample = hashed_sample(rows, ["text", "label"], max_rows).repartition(1).sortWithinPartitions(F.xxhash64("text", "label"))
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna(subset=["label"])
+    sample = hashed_sample(rows, ["id", "text"], max_rows).drop("id").repartition(1).sortWithinPartitions(F.xxhash64("text", "label"))
     found = sample.mapInPandas(learn, "model binary").collect()
     return pickle.loads(found[0]["model"]) if found else fit([], [])
 

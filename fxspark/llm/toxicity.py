@@ -79,7 +79,7 @@ def _blank(width: int) -> tuple[np.ndarray, np.ndarray, float]:
     return fit([], []).weights, np.zeros(width), 0.0
 
 
-def train_toxicity(labelled: DataFrame, text: str, categories: Sequence[str], max_rows: int = MAX_TRAINING_ROWS) -> Chain:
+def train_toxicity(labelled: DataFrame, text: str, categories: Sequence[str], max_rows: int = MAX_TRAINING_ROWS, id_col: str = "doc_id") -> Chain:
     """Learn the 0/1 columns ``categories``, in that order, from about ``max_rows`` rows.  Rows with a null label are left out."""
     names = list(categories)
 
@@ -90,8 +90,8 @@ def train_toxicity(labelled: DataFrame, text: str, categories: Sequence[str], ma
             yield pd.DataFrame({"chain": [pickle.dumps(fit_chain(rows["text"].tolist(), rows[list(marks)].to_numpy(), names))]})
 
     marks = [f"label_{i}" for i in range(len(names))]
-    rows = labelled.select(F.col(text).alias("text"), *[F.col(c).cast("int").alias(m) for c, m in zip(names, marks, strict=True)])
-    sample = hashed_sample(rows.dropna(subset=marks), ["text"], max_rows)
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text).alias("text"), *[F.col(c).cast("int").alias(m) for c, m in zip(names, marks, strict=True)])
+    sample = hashed_sample(rows.dropna(subset=marks), ["id", "text"], max_rows).drop("id")
     found = sample.repartition(1).sortWithinPartitions(F.xxhash64("text", *marks)).mapInPandas(learn, "chain binary").collect()
     return pickle.loads(found[0]["chain"]) if found else fit_chain([], np.zeros((0, len(names))), names)
 

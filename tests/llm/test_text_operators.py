@@ -324,3 +324,11 @@ def test_nothing_is_toxic_without_labels_or_words(spark):
         assert without_category(odd, train_toxicity(labelled, "text", ["toxic"]), "toxic").count() == len(ODD_TEXTS)
     strict = Chain(["toxic"], [fit([], [])], [0.1])
     assert {r.text for r in without_category(odd, strict, "toxic").collect()} == {None, "", " \t\n"}
+
+
+def test_copies_of_a_text_are_sampled_one_by_one(spark):
+    rng = random.Random(12)
+    texts = [" ".join(_words(rng, 8)) for _ in range(10)]
+    rows = spark.createDataFrame([(i, texts[i % 10], i % 2) for i in range(3000)], "doc_id long, text string, label int")
+    model = train_quality(rows, "text", "label", max_rows=400)
+    assert [model.score(features(t)) > 0.5 for t in texts] == [False, True] * 5
