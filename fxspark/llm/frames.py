@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.session import work_root
+from fxspark.session import new_work_dir, work_root
 
 
 def packed(df: DataFrame, **columns: Column) -> DataFrame:
@@ -34,3 +34,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark))
     return df.checkpoint()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back, so that later steps neither repeat nor lose its work."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fxspark.llm.chat import render_views
 from fxspark.llm.embedding_dedup import near_duplicate_vectors
 from fxspark.llm.exact_dedup import exact_duplicates
+from fxspark.llm.language import predict_language, train_languages
+from fxspark.llm.lexical_search import rank_documents
 from fxspark.llm.mixing import mix
 from fxspark.llm.ngram_join import near_duplicate_groups
 from fxspark.llm.pieces import encode_and_check
@@ -104,3 +106,17 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles are at least 85% alike."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document; a quarter of the documents is never learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), predict_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents closest in wording to each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
