@@ -34,3 +34,8 @@ def ntz_micros(ts: Column) -> Column:
         + F.minute(ts).cast("bigint") * F.lit(60_000_000)
         + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
     )
+
+
+def minute_of(ts: Column) -> Column:
+    """Whole minutes since 1970 of a zone-less timestamp, for windows over short stretches of time."""
+    return F.floor(ntz_micros(ts) / F.lit(60_000_000))

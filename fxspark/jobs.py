@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fxspark.operators import integrity
 from fxspark.operators import polls as P
 from fxspark.plans import analytics as A
-from fxspark.plans import feed, ingest
+from fxspark.plans import feed, ingest, rate_history
 from fxspark.session import new_work_dir
 from fxspark.sources import jdbc, landing
 from fxspark.sources.store import append_rates as store_append_rates
@@ -364,3 +364,7 @@ def feed_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def currency_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.currency_staleness(*_log(spark, tables_dir))
+
+
+def rate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rate_history.rate_periods(*_log(spark, tables_dir), _outcomes(spark, tables_dir))
