@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from fxspark.operators import integrity
 from fxspark.operators import polls as P
 from fxspark.plans import analytics as A
-from fxspark.plans import feed, ingest, rate_history
+from fxspark.plans import feed, history, ingest, rate_history
 from fxspark.session import new_work_dir
 from fxspark.sources import jdbc, landing
+from fxspark.sources.database import Database, read_back, sync_tables
 from fxspark.sources.store import append_rates as store_append_rates
 from fxspark.sources.store import append_requests as store_append_requests
 from fxspark.sources.store import read_stored, table_counts, write_new_version
@@ -287,6 +288,30 @@ def jdbc_tables(spark: SparkSession, tables_dir: str, url: str | None = None, dr
     return back_requests
 
 
+def _imported(spark: SparkSession, tables_dir: str) -> str:
+    """A fresh store with the cleaned export of the older service."""
+    store = new_work_dir(spark, "history")
+    history.import_history(*_log(spark, tables_dir), store)
+    return store
+
+
+def import_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the older service's tables; the rates as stored."""
+    return read_stored(spark, _imported(spark, tables_dir), "responses")
+
+
+def sync_database(spark: SparkSession, tables_dir: str, target: Database | None = None) -> DataFrame:
+    """Bring a database to the cleaned history without purged requests; the rates as it holds them.
+
+    Without a target this is a Derby database in memory, which only this process sees; see ``jdbc_tables``.
+    """
+    target = target or Database(f"jdbc:derby:memory:fx_{uuid.uuid4().hex};create=true", DERBY_DRIVER, text_type="CLOB")
+    store = _imported(spark, tables_dir)
+    stored = [read_stored(spark, store, table) for table in ("requests", "responses")]
+    sync_tables(*integrity.cascade_delete(*stored, read_purge_requests(spark, tables_dir)), target)
+    return read_back(spark, target, "responses")
+
+
 # --------------------------------------------------------------------------- streams
 
 
@@ -325,6 +350,11 @@ def stream_poll_errors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream.read_view(spark, store, stream.VIEW_POLL_ERRORS_DAILY)
 
 
+def stream_feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_FEED_OUTAGES,))
+    return stream.read_view(spark, store, stream.VIEW_FEED_OUTAGES)
+
+
 def stream_missing_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _stream_ingest_store(spark, tables_dir, (stream.VIEW_MISSING_CURRENCIES,))
     return stream.read_view(spark, store, stream.VIEW_MISSING_CURRENCIES)

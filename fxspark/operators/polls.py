@@ -288,7 +288,7 @@ def poll_outcomes(polls: DataFrame, targets: Targets, as_of: dt.datetime | str =
     """One row per distinct poll with its outcome, rates, missing targets, ids and times.
 
     Columns: poll_id, started_at, finished_at, status, error_message, rates,
-    missing, landings, pending_id, outcome_id, first_rate_id, pending_time,
+    missing, problems (see ``validate_polls``), landings, pending_id, outcome_id, first_rate_id, pending_time,
     outcome_time.
 
     Landings are collapsed per ``poll_id`` on the compact decoded columns; the
@@ -302,10 +302,11 @@ def poll_outcomes(polls: DataFrame, targets: Targets, as_of: dt.datetime | str =
     """
     decided = (
         with_outcome(polls, targets)
+        .withColumn("problems", poll_problems())
         .groupBy("poll_id")
         .agg(
             F.max(
-                F.struct("started_at", "finished_at", "status", "error_message", "present", "missing")
+                F.struct("started_at", "finished_at", "status", "error_message", "present", "missing", "problems")
             ).alias("o"),
             F.count(F.lit(1)).alias("landings"),
         )
@@ -483,6 +484,11 @@ def validate_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def quarantined(outcomes: DataFrame) -> DataFrame:
+    """``validate_polls`` from the problems that ``poll_outcomes`` carries along."""
+    return outcomes.select("poll_id", F.explode("problems").alias("problem"))
+
+
 def feed_health(polls: DataFrame, targets: Targets) -> DataFrame:
     """Whether the newest landed poll gave usable rates, with its time and error.
 

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.functions.times import ntz_micros
+from fxspark.functions.times import minute_of, ntz_micros
 from fxspark.operators.polls import requests_from_outcomes, responses_from_outcomes
 from fxspark.plans import analytics as A
+from fxspark.plans.sequence import carry_forward
 
 DEFAULT_GAP = dt.timedelta(minutes=60)
 
@@ -42,16 +43,6 @@ def missing_currency_daily(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _micros_between(start, end):
-    """Microseconds from ``start`` to ``end``, both zone-less; no session time zone is involved."""
-    return ntz_micros(end) - ntz_micros(start)
-
-
-def _hour_index(ts):
-    """Whole hours since the epoch of a zone-less timestamp."""
-    return F.floor(ntz_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
-
-
 def _neighbours(instants: DataFrame) -> DataFrame:
     """Each instant ``t`` with the next later one, ``next_t``; the last one is left out.
 
@@ -69,65 +60,54 @@ def _neighbours(instants: DataFrame) -> DataFrame:
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
-#: An outage is listed under at most 33 stretches of 1, 32, 32**2, ... hours; six lengths span all timestamps.
-_STRETCH_BITS = 5
-_LEVELS = range(6)
+def feed_spans(outcomes: DataFrame) -> DataFrame:
+    """What outages depend on: ``first_at, last_at, failed_polls``.
 
+    Successful polls of one minute are one span without failed polls; failed polls are counted per moment.  Spans of different
+    polls can be put together in any order.
+    """
+    at, ok = F.col("outcome_time"), F.col("status") == "success"
+    spans = outcomes.where(at.isNotNull()).groupBy(F.when(ok, minute_of(at)).alias("minute"), F.when(~ok, at).alias("moment"))
+    return spans.agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"), F.count_if(~ok).alias("failed_polls")).drop("minute", "moment")
 
-def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
-    """Periods longer than ``gap`` between consecutive successful polls.
 
-    One row per pair of consecutive success instants more than ``gap`` apart,
-    with the number of other polls strictly between them.  No row before the
-    first or after the last success.
+def outages_of_spans(spans: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+    """``feed_outages`` from ``feed_spans``.  ``gap`` is at least a minute.
 
-    No step orders all polls in one task (see ``_neighbours``).  Failed polls
-    are matched to outages by an equi-join on stretches of hours, whose length
-    grows with the outage, so a long outage is listed as briefly as a short one.
+    No step orders all polls in one task: successes are windowed per minute, then one row per minute within its day, then one
+    row per day.  Every failed poll looks up the success before it and is counted there.
     """
-    # Every branch below starts from this one projection, so Spark computes
-    # the per-poll outcomes once and reuses that shuffle in each branch.
-    marks = outcomes.select(
-        F.col("outcome_time").alias("t"), (F.col("status") == "success").alias("is_ok")
-    ).where(F.col("t").isNotNull())
-    ok = marks.where(F.col("is_ok")).select("t").distinct()
-    micros = _micros_between(F.col("t"), F.col("next_t"))
-    gaps = (
-        _neighbours(ok)
-        .withColumn("_us", micros)
-        .where(F.col("_us") > F.lit(int(gap.total_seconds() * 1_000_000)))
-        .select(F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"), "_us")
-    )
-
-    first, last = _hour_index(F.col("gap_start")), _hour_index(F.col("gap_end"))
-    level = F.lit(_LEVELS[-1])
-    for n in reversed(_LEVELS[:-1]):
-        level = F.when(last - first <= 1 << _STRETCH_BITS * (n + 1), F.lit(n)).otherwise(level)
-    listed = gaps.select("gap_start", "gap_end", first.alias("first"), last.alias("last"), level.alias("level"))
-    shift = f"{_STRETCH_BITS} * level"
-    stretches = F.expr(f"sequence(shiftright(first, {shift}), shiftright(last, {shift}))")
-    listed = listed.select("gap_start", "gap_end", "level", F.explode(stretches).alias("stretch"))
-    hour = _hour_index(F.col("t"))
-    places = [F.struct(F.lit(n).alias("level"), F.shiftright(hour, _STRETCH_BITS * n).alias("stretch")) for n in _LEVELS]
-    failed = marks.where(~F.col("is_ok")).select("t", F.inline(F.array(*places)))
-    counts = (
-        failed.join(listed, ["level", "stretch"])
-        .where((F.col("t") > F.col("gap_start")) & (F.col("t") < F.col("gap_end")))
-        .groupBy("gap_start", "gap_end")
-        .agg(F.count(F.lit(1)).alias("failed_polls"))
-    )
+    if gap < dt.timedelta(minutes=1):
+        raise ValueError(f"outages shorter than a minute cannot be told: {gap}")
+    ok, failed = F.col("failed_polls") == 0, F.col("failed_polls")
+    ends = F.when(ok, F.array("first_at", "last_at")).otherwise(F.array("first_at"))
+    moments = spans.select(F.explode(ends).alias("t"), ok.alias("ok"), failed.alias("polls")).groupBy("t").agg(F.bool_or("ok").alias("ok"), F.sum("polls").alias("polls"))
+    length = ntz_micros(F.col("next_t")) - ntz_micros(F.col("t"))
+    gaps = _neighbours(moments.where("ok").select("t")).withColumn("micros", length).where(F.col("micros") > int(gap.total_seconds() * 1_000_000))
+    seen = carry_forward(moments.select("t", "polls", F.when(F.col("ok"), F.col("t")).alias("success")), [], ["t"], "success", minute_of(F.col("t")))
+    inside = seen.where("success IS NULL AND last_success IS NOT NULL").groupBy(F.col("last_success").alias("t")).agg(F.sum("polls").alias("polls"))
     return (
-        gaps.join(counts, ["gap_start", "gap_end"], "left")
+        gaps.join(inside, "t", "left")
         .select(
-            "gap_start",
-            "gap_end",
-            F.floor(F.col("_us") / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"),
-            F.coalesce(F.col("failed_polls"), F.lit(0)).cast("bigint").alias("failed_polls"),
+            F.col("t").alias("gap_start"),
+            F.col("next_t").alias("gap_end"),
+            F.floor(F.col("micros") / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"),
+            F.coalesce(F.col("polls"), F.lit(0)).cast("bigint").alias("failed_polls"),
         )
         .orderBy("gap_start")
     )
 
 
+def feed_outages(outcomes: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+    """Periods longer than ``gap`` between consecutive successful polls.
+
+    One row per pair of consecutive success instants more than ``gap`` apart,
+    with the number of other polls strictly between them.  No row before the
+    first or after the last success.
+    """
+    return outages_of_spans(feed_spans(outcomes), gap)
+
+
 # --------------------------------------------------------------------------- polls to analytics
 
 

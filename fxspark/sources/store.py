@@ -1,14 +1,17 @@
 """The stored request log and rate table, as partitioned Parquet folders.
 
-A store is a folder holding ``requests/`` and ``responses/``.  Both tables are
-partitioned by ``date`` (of the row's timestamp) and ``batch`` (the label of
-the write that added the rows).  ``commits/`` lists the batches of each table
-whose writes are complete; readers take only their rows, so a write that
-stopped half-way is never seen.  Readers that filter on a date prune partitions.
+A store is a folder holding ``requests/`` and ``responses/``.  Both tables are partitioned by ``date`` (of the row's
+timestamp) and ``batch`` (the label of the write that added the rows).  ``commits/`` lists the batches whose writes are
+complete; readers take only their rows, so a write that stopped half-way is never seen.
+
+Compaction copies what is committed into folders of a new version, ``requests.1/`` and so on, and then commits the copy in the
+place of its sources with a single file.  Readers look at the commits first and at the data after that, so they see
+either the sources or the copy.  Labels of replaced batches stay listed, and replaying one adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ PARTITION_COLUMNS = ("date", "batch")
 STORED_SCHEMAS = {"requests": REQUESTS_SCHEMA, "responses": RESPONSES_SCHEMA}
 
 COMMITS = "commits"
+COMMITS_SCHEMA = "table string, batch string, version int, is_replaced boolean"
 
 
 def _with_partitions(schema: T.StructType) -> T.StructType:
@@ -31,14 +35,24 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     )
 
 
-def table_dir(store: str, table: str) -> str:
-    return f"{store.rstrip('/')}/{table}"
+def table_dir(store: str, table: str, version: int = 0) -> str:
+    return f"{store.rstrip('/')}/{table}" + (f".{version}" if version else "")
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def read_folder(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
+    """The Parquet table at ``path``; empty while nothing has been written there."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def create_tables(spark: SparkSession, store: str) -> None:
@@ -49,37 +63,89 @@ def create_tables(spark: SparkSession, store: str) -> None:
         empty = spark.createDataFrame([], _with_partitions(schema))
         empty.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_dir(store, table))
     if not path_exists(spark, table_dir(store, COMMITS)):
-        spark.createDataFrame([], "table string, batch string").write.mode("append").parquet(table_dir(store, COMMITS))
+        spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(table_dir(store, COMMITS))
+
+
+# --------------------------------------------------------------------------- commits
+
+
+def read_commits(spark: SparkSession, store: str) -> DataFrame:
+    """All commits at this moment, as ``COMMITS_SCHEMA``."""
+    commits = read_folder(spark, COMMITS_SCHEMA, table_dir(store, COMMITS))
+    return commits.fillna({"version": 0, "is_replaced": False})
 
 
-def commit_batch(spark: SparkSession, store: str, batch: str, tables: Iterable[str]) -> None:
+def current_version(spark: SparkSession, store: str) -> int:
+    """The version that new rows are written to: that of the last compaction."""
+    return read_commits(spark, store).agg(F.max("version")).first()[0] or 0
+
+
+def commit_batch(spark: SparkSession, store: str, batch: str, tables: Iterable[str], version: int = 0) -> None:
     """Make the rows that ``batch`` wrote to ``tables`` visible, in all of them at once: one task writes one file."""
     names = F.explode(F.array(*[F.lit(t) for t in tables])).alias("table")
-    rows = spark.range(0, 1, 1, 1).select(names, F.lit(batch).alias("batch"))
+    rows = spark.range(0, 1, 1, 1).select(names, F.lit(batch).alias("batch"), F.lit(version).alias("version"), F.lit(False).alias("is_replaced"))
     rows.write.mode("append").parquet(table_dir(store, COMMITS))
 
 
+def _live(commits: DataFrame, table: str) -> DataFrame:
+    """Batches of ``table`` that readers take: committed and not replaced."""
+    own = commits.where(F.col("table") == table)
+    return own.groupBy("batch", "version").agg(F.bool_or("is_replaced").alias("gone")).where("NOT gone").select("batch", "version")
+
+
 def committed(rows: DataFrame, store: str, table: str) -> DataFrame:
-    """The rows of ``table`` whose batch is committed."""
-    commits = rows.sparkSession.read.schema("table string, batch string").parquet(table_dir(store, COMMITS))
+    """The rows of ``table``, a list that is never compacted, whose batch is committed."""
+    commits = read_commits(rows.sparkSession, store)
     return rows.join(commits.where(F.col("table") == table).select("batch"), "batch", "left_semi").select(rows.columns)
 
 
+# --------------------------------------------------------------------------- reading
+
+
+def _read_live(spark: SparkSession, store: str, table: str, commits: DataFrame, folder: str = "") -> DataFrame:
+    """Live rows with their partition columns, of the whole table or of one date's ``folder``."""
+    schema, live = _with_partitions(STORED_SCHEMAS[table]), _live(commits, table)
+    rows = spark.createDataFrame([], schema)
+    for (version,) in sorted(live.select("version").distinct().collect()):
+        root = table_dir(store, table, version)
+        if not folder or path_exists(spark, f"{root}/{folder}"):
+            part = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/{folder}")
+            rows = rows.unionByName(part.join(live.where(F.col("version") == version), "batch", "left_semi").select(schema.fieldNames()))
+    return rows
+
+
 def read_stored(spark: SparkSession, store: str, table: str, with_partitions: bool = False) -> DataFrame:
     """Read a stored table with its fixed schema (plus ``date`` and ``batch`` if asked)."""
-    schema = STORED_SCHEMAS[table]
-    df = committed(spark.read.schema(_with_partitions(schema)).parquet(table_dir(store, table)), store, table)
-    return df if with_partitions else df.select(*schema.fieldNames())
+    df = _read_live(spark, store, table, read_commits(spark, store))
+    return df if with_partitions else df.select(*STORED_SCHEMAS[table].fieldNames())
 
 
-def append_batch(df: DataFrame, store: str, table: str, batch: str) -> None:
-    """Append ``df`` to ``table`` as batch ``batch``, replacing an earlier write of that batch."""
-    write_batch(df, store, table, batch)
-    commit_batch(df.sparkSession, store, batch, [table])
+def newest_rows(spark: SparkSession, store: str, table: str, limit: int) -> DataFrame:
+    """Rows of the newest dates that together hold at least ``limit`` rows.
+
+    Date folders are opened from the newest back until there are enough rows, so the work does not grow with the history.
+    Rows without a time come first; they always take part.
+    """
+    commits = read_commits(spark, store)
+    folders: set[str] = set()
+    for (version,) in commits.where(F.col("table") == table).select("version").distinct().collect():
+        fs, root = _file_system(spark, table_dir(store, table, version))
+        folders |= {f.getPath().getName() for f in fs.listStatus(root) if f.isDirectory()}
+    rows, total = spark.createDataFrame([], STORED_SCHEMAS[table]), 0
+    undated = {f for f in folders if "__HIVE_DEFAULT_PARTITION__" in f}
+    for folder in [*undated, *sorted(folders - undated, reverse=True)]:
+        part = _read_live(spark, store, table, commits, folder).select(*STORED_SCHEMAS[table].fieldNames())
+        rows, total = rows.unionByName(part), total + part.count()
+        if total >= limit:
+            break
+    return rows
 
 
-def write_batch(df: DataFrame, store: str, table: str, batch: str) -> None:
-    """Write rows that become visible when ``batch`` is committed.
+# --------------------------------------------------------------------------- writing
+
+
+def write_batch(df: DataFrame, store: str, table: str, batch: str, version: int = 0) -> None:
+    """Write rows that become visible when ``batch`` is committed with the same ``version``.
 
     Rows are rebalanced by date before the write so that each date's
     partition gets few, well-sized files even when one date holds most rows.
@@ -93,10 +159,25 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
-        .parquet(table_dir(store, table))
+        .parquet(table_dir(store, table, version))
     )
 
 
+def is_committed(spark: SparkSession, store: str, table: str, batch: str) -> bool:
+    """Whether ``batch`` has been added to ``table``, compacted or not."""
+    return not read_commits(spark, store).where((F.col("table") == table) & (F.col("batch") == batch)).isEmpty()
+
+
+def append_batch(df: DataFrame, store: str, table: str, batch: str) -> None:
+    """Append ``df`` to ``table`` as batch ``batch``; a batch that is committed already adds nothing."""
+    spark = df.sparkSession
+    if is_committed(spark, store, table, batch):
+        return
+    version = current_version(spark, store)
+    write_batch(df, store, table, batch, version)
+    commit_batch(spark, store, batch, [table], version)
+
+
 def append_requests(requests: DataFrame, store: str, batch: str) -> None:
     """Append request-log rows as one batch; replaying the batch adds nothing."""
     append_batch(requests, store, "requests", batch)
@@ -107,27 +188,6 @@ def append_rates(responses: DataFrame, store: str, batch: str) -> None:
     append_batch(responses, store, "responses", batch)
 
 
-def newest_rows(spark: SparkSession, store: str, table: str, limit: int) -> DataFrame:
-    """Rows of the newest date partitions that together hold at least ``limit`` rows.
-
-    Per-date row counts come from Parquet footers, so finding the partitions
-    reads no data; the top-``limit`` rows by time then lie in them.  Rows
-    without a time (the NULL date) always take part.
-    """
-    stored = read_stored(spark, store, table, with_partitions=True)
-    per_date = stored.groupBy("date").count().collect()
-    dated = sorted((r["date"], r["count"]) for r in per_date if r["date"] is not None)
-    cutoff, total = None, sum(r["count"] for r in per_date if r["date"] is None)
-    for date, count in reversed(dated):
-        if total >= limit:
-            break
-        cutoff, total = date, total + count
-    keep = F.col("date").isNull()
-    if cutoff is not None:
-        keep = keep | (F.col("date") >= F.lit(cutoff))
-    return stored.where(keep).select(*STORED_SCHEMAS[table].fieldNames())
-
-
 def table_counts(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Row counts of both tables, repeated rows included: ``(table_name, row_count)``."""
     return requests.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -145,12 +205,33 @@ def write_new_version(requests: DataFrame, responses: DataFrame, store: str, bat
     append_requests(requests, store, batch)
 
 
-def compact_store(spark: SparkSession, store: str, out: str, batch: str = "compacted") -> None:
-    """Copy both tables of ``store`` into the empty store ``out`` as a single batch.
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Rewrite both tables into few files per date, while others read and append.
 
-    A stream appends a few small files per micro-batch and date; the copy
-    holds one rebalanced set of files per date.  The source is left as it is;
-    point readers and later appends at ``out``.  Ingest still skips polls
-    already stored, as it matches stored ids from any batch.
+    Batches that are committed when it starts are copied into a new version and replaced by the copy in one commit; later ones
+    stay as they are until the next compaction.  A run that stops before its commit changes nothing.  Run one compaction at a
+    time.  The replaced files are left for the store's owner to delete; see ``replaced_folders``.
+    """
+    commits = read_commits(spark, store)
+    version = (commits.agg(F.max("version")).first()[0] or 0) + 1
+    label = f"compacted-{uuid.uuid4().hex}"
+    columns = ["table", "batch", "version", "is_replaced"]
+    entries = spark.createDataFrame([(table, label, version, False) for table in STORED_SCHEMAS], COMMITS_SCHEMA)
+    for table in STORED_SCHEMAS:
+        write_batch(_read_live(spark, store, table, commits), store, table, label, version)
+        replaced = _live(commits, table).withColumn("table", F.lit(table)).withColumn("is_replaced", F.lit(True))
+        entries = entries.unionByName(replaced.select(columns))
+    entries.coalesce(1).write.mode("append").parquet(table_dir(store, COMMITS))
+
+
+def replaced_folders(spark: SparkSession, store: str) -> list[str]:
+    """Table folders whose rows have all been compacted into newer ones.
+
+    Nothing reads them but jobs that began before the last compaction; once these are done, the owner can delete the folders.
     """
-    write_new_version(read_stored(spark, store, "requests"), read_stored(spark, store, "responses"), out, batch)
+    commits = read_commits(spark, store)
+    folders = []
+    for table in STORED_SCHEMAS:
+        live = {r["version"] for r in _live(commits, table).select("version").distinct().collect()}
+        folders += [path for v in range(max(live, default=0)) if v not in live and path_exists(spark, path := table_dir(store, table, v))]
+    return folders

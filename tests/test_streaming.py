@@ -7,15 +7,18 @@ stopped after two files and restarted from its checkpoint for the rest.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
+from fxspark import jobs
 from fxspark.operators import polls as P
 from fxspark.plans import analytics as A
 from fxspark.plans import feed
+from fxspark.schemas import POLLS_SCHEMA
 from fxspark.sources.store import read_stored
 from fxspark.sources.tables import read_polls_table, read_tracked, target_list
 from fxspark.streaming import feed as S
@@ -82,6 +85,39 @@ def test_daily_views_equal_batch(spark, streamed):
     )
 
 
+def test_outages_equal_batch(spark, streamed):
+    found = S.read_view(spark, streamed["store"], S.VIEW_FEED_OUTAGES).collect()
+    assert found == feed.feed_outages(streamed["outcomes"]).collect() and found
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_outages_do_not_depend_on_the_order_of_landing(spark, scratch, order):
+    """Made-up polls in three files: late ones split an outage, end one, and add a failure to another."""
+    body = '{"result": "success", "conversion_rates": {"EUR": 0.9}}'
+    files = [[(0, body), (200, body), (201, "x"), (500, body)], [(90, body), (300, ""), (499, None)], [(91, "x"), (90, "x"), (330, body), (330, None), (900, "x")]]
+    start, number = dt.datetime(2026, 1, 1), 0
+    for name, polls in enumerate(files):
+        rows = []
+        for minute, reply in polls:
+            at, number = start + dt.timedelta(minutes=minute), number + 1
+            rows.append((number, at, at, None, None, 200, "OK", reply))
+        spark.createDataFrame(rows, POLLS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/made/{name}")
+    for landed in order:
+        shutil.copytree(f"{scratch}/made/{landed}", f"{scratch}/landing/{landed}")
+        polls = S.read_poll_stream(spark, f"{scratch}/landing/*")
+        S.start_ingest(polls, [("EUR", 1)], f"{scratch}/store", f"{scratch}/progress", views=(S.VIEW_FEED_OUTAGES,), available_now=True).awaitTermination()
+    found = [((r["gap_start"] - start).seconds // 60, r["gap_seconds"] // 60, r["failed_polls"]) for r in S.read_view(spark, f"{scratch}/store", S.VIEW_FEED_OUTAGES).collect()]
+    assert found == [(0, 90, 0), (90, 110, 1), (200, 130, 2), (330, 170, 1)]
+
+
+def test_streams_start_on_an_empty_feed(spark, odd_dir, scratch):
+    spark.createDataFrame([], POLLS_SCHEMA).write.parquet(f"{scratch}/polls.parquet")
+    shutil.copy(f"{odd_dir}/tracked_currencies.parquet", scratch)
+    for job in (jobs.stream_ingest, jobs.stream_status_counts, jobs.stream_daily_rate_trends, jobs.stream_daily_success_rate, jobs.stream_poll_errors_daily,
+                jobs.stream_feed_outages, jobs.stream_missing_currencies, jobs.stream_poll_quarantine):
+        assert job(spark, scratch).collect() == [], job.__name__
+
+
 def test_emitted_rows_equal_batch_once_each(spark, streamed):
     store, outcomes = streamed["store"], streamed["outcomes"]
     missing = S.read_view(spark, store, S.VIEW_MISSING_CURRENCIES)
