@@ -24,11 +24,13 @@ _WS = "[ \\t\\n\\r]*"
 # The member name as it appears in the body (a regular expression).
 _RATES_NAME = '"conversion_rates"'
 
-# Raw text of a flat "conversion_rates" object: no nested objects or arrays.
-_RATES_OBJECT = '"conversion_rates"' + _WS + ":" + _WS + "(\\{[^{}\\[\\]]*\\})"
+_STRING = '"[^"\\\\]*(?:\\\\.[^"\\\\]*)*"'
+
+# Raw text of a flat "conversion_rates" object: no nested objects or arrays.  Marks inside strings don't count.
+_PLAIN = '[^{}\\[\\]"]*+'
+_RATES_OBJECT = '"conversion_rates"' + _WS + ":" + _WS + "(\\{" + _PLAIN + "(?:" + _STRING + _PLAIN + ")*+\\})"
 
 # One member of a flat object: group 1 the key text, group 2 the value text.
-_STRING = '"[^"\\\\]*(?:\\\\.[^"\\\\]*)*"'
 _PAIR = '"([^"\\\\]*(?:\\\\.[^"\\\\]*)*)"' + _WS + ":" + _WS + "(" + _STRING + "|[^,}" + "\\s" + "]+)"
 
 # A JSON number, or the text of a signed decimal or exponent number.
@@ -128,6 +130,11 @@ def _written(numbers: Column, rate: bool, name: Column) -> Column:
     return F.get(F.filter(numbers, lambda n: (n["rate"] == F.lit(rate)) & (n["name"] == name)), F.lit(0))["text"]
 
 
+def rate_as_written(numbers: Column, code: Column) -> Column:
+    """The text of the rate of ``code`` among ``written_numbers``, or NULL when it is no number."""
+    return _written(numbers, True, code)
+
+
 def member_text(body: Column, name: str, text: Column) -> Column:
     """The top-level member ``name``, whose text is ``text``, with a number as written."""
     return F.when(text.rlike("^[-0-9]"), F.coalesce(_written(written_numbers(body), False, F.lit(name)), text)).otherwise(text)
@@ -141,9 +148,10 @@ def raw_rate_map(body: Column, rates_variant: Column) -> Column:
     numbers keep their text, JSON null becomes NULL.
 
     The raw object is taken when the body names ``"conversion_rates"`` exactly
-    once and that member's value is a flat object (no nested objects or
-    arrays); inside JSON strings the name cannot match, as its quotes are
-    escaped there.  Otherwise the map is built from the Variant, whose number
+    once, that member's value is a flat object (no nested objects or arrays),
+    and nothing in the body is written as a ``\\u`` escape, which could hide
+    another member of that name; inside JSON strings the name cannot match, as
+    its quotes are escaped there.  Otherwise the map is built from the Variant, whose number
     text is normalised, and from the numbers as written.
     """
     obj = F.regexp_extract(body, _RATES_OBJECT, 1)
@@ -157,7 +165,7 @@ def raw_rate_map(body: Column, rates_variant: Column) -> Column:
         ),
     )
     named_once = F.size(F.split(body, _RATES_NAME, -1)) == 2
-    raw = (obj != "") & named_once
+    raw = (obj != "") & named_once & ~body.contains("\\u")
     variant_map = F.try_variant_get(rates_variant, "$", "map<string,variant>")
 
     def with_numbers(numbers: Column) -> Column:

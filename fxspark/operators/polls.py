@@ -25,8 +25,10 @@ from fxspark.functions.payload import (
     json_value,
     member,
     member_text,
+    rate_as_written,
     raw_rate_map,
     variant_text,
+    written_numbers,
 )
 from fxspark.functions.text import mask_api_key, text_or_none
 from fxspark.functions.times import ntz_literal
@@ -152,10 +154,13 @@ def _value_is_numeric(value: Column, text: Column) -> Column:
 
 
 def _target_lookup(targets: Targets) -> Column:
-    """Per target: code, position, whether the rate object has it, its text and numeric-ness."""
+    """Per target: code, position, whether the rate object has it, its text and numeric-ness.
+
+    ``rounded`` marks numbers that the parser holds as binary fractions: those with an exponent or very many digits.
+    """
     if not targets:
         return F.array().cast(
-            "array<struct<currency_code:string,position:int,present:boolean,text:string,numeric:boolean>>"
+            "array<struct<currency_code:string,position:int,present:boolean,text:string,numeric:boolean,rounded:boolean>>"
         )
     items = []
     for code, pos in targets:
@@ -169,6 +174,7 @@ def _target_lookup(targets: Targets) -> Column:
                 value.isNotNull().alias("present"),
                 text.alias("text"),
                 _value_is_numeric(value, text).alias("numeric"),
+                F.coalesce(F.schema_of_variant(value) == "DOUBLE", F.lit(False)).alias("rounded"),
             )
         )
     return F.array(*items)
@@ -192,12 +198,20 @@ def with_outcome(polls: DataFrame, targets: Targets) -> DataFrame:
     decoded = with_reply(polls, replies_only=True)
     rate_object = F.when(F.col("rates_state") == "object", F.col("_cr"))
     keyed = decoded.withColumn("_cr", rate_object).withColumn("_t", _target_lookup(targets)).drop("_cr")
+    # Such numbers are taken as written, from a scan of the body that other replies never need.
+    numbers = F.when(F.exists("_t", lambda x: x["rounded"]), written_numbers(F.col("body")))
+    keyed = keyed.withColumn("_numbers", numbers)
+
+    def exact(x: Column) -> Column:
+        written = F.when(x["rounded"], rate_as_written(F.col("_numbers"), x["currency_code"]))
+        return x.withField("text", F.coalesce(written, x["text"]))
+
     split = keyed.withColumns(
         {
-            "_present": F.filter("_t", lambda x: x["present"]),
+            "_present": F.transform(F.filter("_t", lambda x: x["present"]), exact),
             "_absent": F.filter("_t", lambda x: ~x["present"]),
         }
-    ).drop("_t")
+    ).drop("_t", "_numbers")
 
     te = F.col("transport_error")
     hs = F.col("http_status")
@@ -205,7 +219,7 @@ def with_outcome(polls: DataFrame, targets: Targets) -> DataFrame:
     api_error = (
         F.when(F.col("error_type").isNull(), F.lit(MSG_UNKNOWN_API_ERROR))
         .when(F.col("_error_type_null"), F.lit("None"))
-        .otherwise(F.col("error_type"))
+        .otherwise(member_text(F.col("body"), "error-type", F.col("error_type")))
     )
     bad_rate = F.col("rates_state").isin("null", "other") | F.exists(
         F.col("_present"), lambda x: ~x["numeric"]

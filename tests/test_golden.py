@@ -284,3 +284,33 @@ def test_outage_of_two_thousand_years(spark):
     outcomes = spark.createDataFrame(times, "outcome_time timestamp_ntz, status string")
     (found,) = rows(feed_outages(outcomes))
     assert found[:2] == (T(1, 1, 1), T(2026, 1, 1)) and found[3] == 2
+
+
+@pytest.mark.parametrize(
+    ("rates", "want"),
+    [
+        ('{"EUR":"a}b","GBP":0.79}', {"EUR": "a}b", "GBP": "0.79"}),
+        ('{"EUR":0.9100,"GBP":"0.7}"}', {"EUR": "0.9100", "GBP": "0.7}"}),
+        ('{"EUR":"[\\"x\\"]","GBP" : 8.8e-01 }', {"EUR": '["x"]', "GBP": "8.8e-01"}),
+        ("{}", {}),
+    ],
+)
+def test_marks_inside_rate_strings(spark, rates, want):
+    found = P.decode_payload(spark.createDataFrame([poll(1, None, None, f'{{"result":"success","conversion_rates":{rates}}}')], POLLS_SCHEMA)).first()
+    assert (found["rates_state"], found["rates"]) == ("object", want)
+
+
+def test_an_escaped_member_name_is_not_taken_for_a_nested_one(spark):
+    body = '{"other":{"conversion_rates":{"EUR":1}},"conversion\\u005frates":{"EUR":0.9100}}'
+    assert P.decode_payload(spark.createDataFrame([poll(1, None, None, body)], POLLS_SCHEMA)).first()["rates"] == {"EUR": "0.9100"}
+
+
+def test_numbers_keep_every_digit(spark):
+    numbers = ["0.12345678499999999999e0", "0.123456784999999999999999999999999999999999999999", "1e-9", "12345678.123456785E+0", "5E-9", "9e99"]
+    bodies = [ok_body({"EUR": n}) for n in numbers] + ['{"result": "error", "error-type": 1.50}', '{"result": "error", "error-type": 1e2}']
+    polls = spark.createDataFrame([poll(n, None, None, b) for n, b in enumerate(bodies)], POLLS_SCHEMA)
+    found = {r["poll_id"]: r["rate"] for r in P.extract_rates(P.poll_outcomes(polls, TARGETS)).collect()}
+    want = ["0.12345678", "0.12345678", "0", "12345678.12345679", "0.00000001", None]
+    assert found == {n: w and Decimal(w) for n, w in enumerate(want)}
+    messages = {r["poll_id"]: r["error_message"] for r in P.classify_outcome(polls, TARGETS).collect()}
+    assert [messages[6], messages[7]] == ["API Error: 1.50", "API Error: 1e2"]

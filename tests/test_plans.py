@@ -15,6 +15,9 @@ def optimized_text(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+#: Replies are parsed inside an array; member names with escapes are decoded by parsing them as tiny JSON strings.
+REPLY_PARSE = "parseJson(concat(["
+
 QUERIES = [
     "request_summary", "currency_coverage", "recent_requests", "latest_rates", "daily_rate_trends", "rate_change",
     "currency_stability", "daily_success_rate", "recent_activity", "constraint_violations", "classify_outcome",
@@ -65,8 +68,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 )
 def test_poll_decoding_runs_once_per_row(spark, sf0001, name):
     text = optimized_text(getattr(jobs, name)(spark, sf0001))
-    # Map keys with escapes are decoded by parsing them as tiny JSON strings; replies are parsed inside an array.
-    assert text.count("parseJson(concat([") == 1, name
+    assert text.count(REPLY_PARSE) == 1, name
 
 
 def test_outages_reuse_the_decoded_polls(spark, sf0001):
@@ -75,7 +77,7 @@ def test_outages_reuse_the_decoded_polls(spark, sf0001):
     text = plan_text(df)
     assert "isFinalPlan=true" in text
     final = text.split("== Initial Plan ==")[0]
-    assert final.count("parseJson") == 1 and "ReusedExchange" in final
+    assert final.count(REPLY_PARSE) == 1 and "ReusedExchange" in final
 
 
 def test_landings_fold_before_the_shuffle(spark, sf0001):
@@ -91,7 +93,7 @@ def test_stream_paths_parse_each_landing_once(spark, sf0001):
     polls = read_polls_table(spark, sf0001)
     targets = target_list(read_tracked(spark, sf0001))
     for df in (S.latest_rate_state(polls, targets), P.missing_currencies(P.poll_outcomes(polls, targets))):
-        assert optimized_text(df).count("parseJson") == 1
+        assert optimized_text(df).count(REPLY_PARSE) == 1
 
 
 @pytest.mark.parametrize("name", ["recent_requests", "recent_status_counts"])
