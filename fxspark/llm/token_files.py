@@ -10,7 +10,9 @@ A null text counts as empty and yields its end token only.  Null document ids co
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -19,20 +21,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxspark.llm.unigram import text_groups
 from fxspark.llm.wavelet import WaveletMatrix
 
 #: Tokens after which a block ends; its last document is always whole.
 BLOCK_TOKENS = 500_000
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Distinct words after which a Python worker starts to forget those it has not met since the last time.
+REMEMBERED_WORDS = 300_000
+_WORD_START, _LOOSE_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 _BLOCK = "shard int, block int, doc_ids array<long>, lengths array<int>, zeros array<int>, planes binary"
 
 
+class _Remembered(dict):
+    """Ids by word; a word of the generation before is taken over when it is used."""
+
+    def __init__(self, earlier: dict[str, bytes]) -> None:
+        super().__init__()
+        self.earlier = earlier
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = self.earlier[word]
+        return found
+
+
 class WordCachedTokenizer:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Such a tokenizer always starts a new word at a space between two other characters, so a text's ids are those of its
-    words.  Texts with runs of spaces are encoded whole.
+    Such a tokenizer always starts a new word at a space before another visible character, so a text's ids are those of the
+    parts between these spaces.  New parts are encoded together and told apart by the tokens that begin with a space.
     """
 
     def __init__(self, file: str) -> None:
@@ -40,25 +56,35 @@ class WordCachedTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        if "  " in text or text.endswith(" ") or not text:
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        known = self.known
-        new = list({w for w in words if w not in known})
+        self.known = _Remembered({})
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if " " not in w]
+        ids = self._ids(["".join(f" {w}" for w in plain)])[0]
+        starts = np.flatnonzero(self.opens_word[ids])
+        if plain and len(starts) == len(plain):
+            data, ends = ids.tobytes(), np.append(starts[1:], len(ids))
+            self.known.update(zip(plain, [data[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, [ids.tobytes() for ids in self._ids([f" {w}" for w in rest])], strict=True))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = _Remembered(dict(self.known))
+        cut = [_WORD_START.split(t) if _LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
+        known, earlier = self.known, self.known.earlier
+        new = [w for w in {w for _, *words in cut for w in words} if w not in known and w not in earlier]
         if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        head = self._encode([first])[0] if first else b""
-        return head + b"".join(map(known.__getitem__, words))
+            self._learn(new)
+        for first, (_, *words) in zip(self._ids([first for first, *_ in cut]), cut, strict=True):
+            yield first.tobytes() + b"".join(map(known.__getitem__, words))
 
 
 _tokenizers: dict[str, WordCachedTokenizer] = {}
@@ -95,9 +121,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             )
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            groups = text_groups(text.as_py() or "" for text in batch.column(1))
+            encoded = chain.from_iterable(map(coder.encode, groups))
+            for doc, found in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 ids.append(doc)
-                data.append(coder.encode(text.as_py() or "") + end)
+                data.append(found + end)
                 size += len(data[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield block()

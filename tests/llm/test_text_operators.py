@@ -257,7 +257,7 @@ def test_token_files_hold_the_tokenizer_output(spark, tokenizer_dir, scratch):
     from tokenizers import Tokenizer
 
     file = f"{tokenizer_dir}/byte_bpe_50k.json"
-    texts = [*ODD_TEXTS, "it's  two   spaces ", " lead", "end ", "\n y\t z \t q", "a\x1c b <|endoftext|> c", "don't 12 a1b2"]
+    texts = [*ODD_TEXTS, "it's  two   spaces ", " lead", "end ", "\n y\t z \t q", "a \t \t b\n \n c \n", "x \u00a0 \u00a0y\u00a0 z \x85 w", "a\x1c b <|endoftext|> c", "don't 12 a1b2"]
     rows = [(97 * i % 31, t, None) for i, t in enumerate(texts)]
     write_token_files(_docs(spark, rows), f"{scratch}/tokens", file, end_id=2)
     found = {r.doc_id: r for r in read_tokens(spark, f"{scratch}/tokens").collect()}
