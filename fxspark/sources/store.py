@@ -171,9 +171,10 @@ def is_committed(spark: SparkSession, store: str, table: str, batch: str) -> boo
 def append_batch(df: DataFrame, store: str, table: str, batch: str) -> None:
     """Append ``df`` to ``table`` as batch ``batch``; a batch that is committed already adds nothing."""
     spark = df.sparkSession
-    if is_committed(spark, store, table, batch):
+    own = (F.col("table") == table) & (F.col("batch") == batch)
+    version, is_known = read_commits(spark, store).agg(F.coalesce(F.max("version"), F.lit(0)), F.bool_or(own)).first()
+    if is_known:
         return
-    version = current_version(spark, store)
     write_batch(df, store, table, batch, version)
     commit_batch(spark, store, batch, [table], version)
 
