@@ -1,46 +1,57 @@
 """Jaccard join of documents on word shingles, with token-combination prefixes.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches the threshold.  All shingles have one global
-order: rare ones first, frequent ones last.  Similar sets then share a shingle among the first few of either set.
+order: those of a single document first, then rare ones, frequent ones last.  Similar sets then share a shingle among the
+first few of either set.
 
+* A shingle that no other document has is no signature.  A document with many of them has no signature at all.
 * A rare shingle in that prefix is a signature by itself.
 * A frequent shingle would bring together far too many documents.  For these the prefix is extended until similar sets
   share several shingles in it, and pairs of frequent shingles are the signatures.  Pairs are formed within hash classes
   only, one class fewer than the shared shingles, so that one class must hold two of them; the number of pairs thus grows
   in proportion to the text.
 
-Documents that share a signature are candidates.  A sketch with one parity bit for each hash cell bounds the difference of
-two sets from below, which rules most candidates out without error; the whole sets of the others are compared.  Documents with equal word sequences
-are one node.  Links are verified first between each document of a signature's list and two of them, one of which has the
-fewest rare shingles: among near copies that is the one closest to their common source, so these links already settle
-large groups.  After that only documents of a list that are still in different groups are compared, and all of these
-are.  The groups are therefore exactly those of all links, although the links inside a group are never all listed.
+Documents that share a signature are candidates.  Documents with equal word sequences are one node.  Links are verified
+first between each document of a signature's list and two of them, one of which has the fewest rare shingles: among near
+copies that is the one closest to their common source, so these links already settle large groups.
 
-Sets are compared by 64-bit hashes of their shingles.  Shingle frequencies are counted over all documents in a fixed
-number of cells; collisions there change the order only, not the result.
+After that only documents that are still in different groups are compared.  Lists of rare shingles are short, and all such
+pairs in them are.  Lists of frequent pairs can be of any length, as when many documents repeat one passage.  But two
+documents that meet in these alone have no rare shingle in common, so they share at most their frequent ones, and these are
+too few for most of them: each document meets only those of a size that its frequent shingles allow.  The groups are
+therefore exactly those of all links, although the links inside a group are never all listed.
+
+A sketch with one parity bit for each hash cell bounds the difference of two sets from below, which rules most candidates
+out without error; the whole sets of the others are compared.
+
+Sets are compared by 64-bit hashes of their shingles.  Shingle frequencies are counted over all documents in cells, whose
+number grows with the documents up to a bound; collisions there change the order only, not the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fxspark.llm.components import connected_components
-from fxspark.llm.frames import cut_lineage, packed
-from fxspark.session import new_work_dir
+from fxspark.llm.frames import cut_lineage, packed, written
 
-#: Frequency cells: 2 to this power; they are counted in blocks of 65,536.
-CELL_BITS = 26
-_BLOCKS = 1 << (CELL_BITS - 16)
+#: Frequency cells: 2 to a power between these; they are counted in blocks of 65,536.
+LEAST_CELL_BITS, MOST_CELL_BITS = 20, 28
 #: Documents with a shingle from which it counts as frequent, above twice the mean of all cells.
 FREQUENT = 20
+#: Hashes that a task holds before it passes them on.
+HELD = 200_000
+#: Sizes in one band differ by less than this factor.
+BAND = 1.02
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -96,27 +107,34 @@ def _needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def signatures(h: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def signatures(h: np.ndarray, frequent: np.ndarray, percent: int, alone: np.ndarray | None = None) -> np.ndarray:
     """Signatures of one set, of which two similar sets share at least one; an empty set has none.
 
+    Rare shingles are even signatures, combinations odd ones.  Similar sets that share no even one have no rare shingle in common.
+
     A set too small to be similar to a different one has a single signature, made of all its hashes.  Texts that repeat a
     phrase a different number of times have such equal sets.
 
-    ``frequent`` marks the frequent hashes.  Similar sets differ in size by less than a factor of two, so their numbers of
-    hash classes, powers of two, differ by one step at most; the longer prefix allows for that.
+    ``frequent`` marks the frequent hashes, ``alone`` those that no other set has.  Similar sets differ in size by less than
+    a factor of two, so their numbers of hash classes, powers of two, differ by one step at most; the longer prefix allows for that.
     """
-    size = len(h)
+    size, one = len(h), np.uint64(1)
     if not size:
         return h
-    if 100 * size < percent * (size + 1):
-        return _scramble(_scramble(h).sum(keepdims=True))
+    single = 0 if alone is None else int(alone.sum())
     spare = size - _needed(size, percent)
+    if single > spare:
+        return h[:0]
+    if 100 * size < percent * (size + 1):
+        return _scramble(_scramble(h).sum(keepdims=True)) | one
     classes = 1 << max(0, (size // 32).bit_length() - 1)
-    rare, common = h[~frequent], h[frequent]
-    singles = rare[: spare + 1]
-    common = common[: max(0, spare + 2 * classes + 1 - len(rare))]
+    rare, common = h[~frequent if alone is None else ~frequent & ~alone] & ~one, h[frequent]
+    extended = spare + 2 * classes + 1 - single
+    if len(rare) >= extended:
+        return rare[: spare + 1 - single]
+    common = common[: extended - len(rare)]
     if len(common) < classes + 1:
-        return singles
+        return rare
     kind = common & np.uint64(classes - 1)
     common = common[np.argsort(kind, kind="stable")]
     kind = common & np.uint64(classes - 1)
@@ -125,119 +143,153 @@ def signatures(h: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
         same = kind[step:] == kind[:-step]
         if not same.any():
             break
-        pairs.append(_scramble(common[:-step][same] * _MIX[1] + common[step:][same]))
-    return np.concatenate([singles, *pairs])
+        pairs.append(_scramble(common[:-step][same] * _MIX[1] + common[step:][same]) | one)
+    return np.concatenate([rare, *pairs])
+
+
+def _node_sets(texts: DataFrame, words: int) -> DataFrame:
+    """Every different word sequence once: columns node, n_shingles, sketch and hashes."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        held: list[tuple[int, np.ndarray]] = []
+        size = 0
 
+        def batch() -> pa.RecordBatch:
+            sets = [h for _, h in held]
+            columns = [pa.array([n for n, _ in held], pa.int64()), pa.array([len(h) for h in sets], pa.int64()), pa.array(map(parity_sketch, sets), pa.binary()), pa.array([h.tobytes() for h in sets], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, names=["node", "n_shingles", "sketch", "hashes"])
+
+        for texts in batches:
+            for text in texts.column(0):
+                found = split_words(text.as_py())
+                node = sequence_hash(found)
+                if node not in seen:
+                    seen.add(node)
+                    held.append((node, shingles(found, words)))
+                    size += len(found) + 1
+                if size > HELD:
+                    yield batch()
+                    held, size = [], 0
+        if held:
+            yield batch()
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
-    """Every different set of a task once, with its node; only those whose cell is set in ``wanted``, if given."""
-    seen: set[int] = set()
-    for batch in batches:
-        for text in batch.column(0):
-            found = split_words(text.as_py())
-            node = sequence_hash(found)
-            if node not in seen and (wanted is None or _has(wanted, np.array([node], dtype=np.int64).view(np.uint64))[0]):
-                seen.add(node)
-                yield node, shingles(found, words)
+    return _written(texts.mapInArrow(rows, "node long, n_shingles long, sketch binary, hashes binary").dropDuplicates(["node"]))
 
 
-def _bitmap(keys: DataFrame, wanted: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
-    """One bit for each of the frequency cells.
+def _hashes(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in column)
 
-    ``keys`` has rows (block, cells): a block's number and 16-bit cell numbers as bytes.  ``wanted`` turns a block's counts
-    into its bits.  A task adds up one block after the other in a fixed array.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, counts = -1, np.zeros(1 << 16, dtype=np.int64)
+class _Cells:
+    """A bounded number of cells for hashes, and bits for each of them."""
 
-        def done() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(wanted(counts)).tobytes()])], names=["block", "bits"])
+    def __init__(self, keys: int) -> None:
+        self.bits = min(MOST_CELL_BITS, max(LEAST_CELL_BITS, keys.bit_length()))
+        self.maps: np.ndarray | None = None
+
+    def pack(self, keys: np.ndarray) -> pa.RecordBatch:
+        """The cells of the keys by block: the block's number, and 16-bit cell numbers as bytes."""
+        cells = np.sort(keys >> np.uint64(64 - self.bits))
+        blocks, starts = np.unique(cells >> np.uint64(16), return_index=True)
+        data = (cells & np.uint64(0xFFFF)).astype(np.uint16)
+        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array([d.tobytes() for d in np.split(data, starts[1:])], pa.binary())], names=["block", "cells"])
+
+    def fill(self, packed: DataFrame, wanted: Callable[[np.ndarray], list[np.ndarray]]) -> _Cells:
+        """Set the bits.  ``wanted`` turns a block's counts into its bits, one array for each map.
+
+        A task adds up one block after the other in a fixed array.
+        """
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, counts = -1, np.zeros(1 << 16, dtype=np.int64)
+
+            def done() -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(wanted(counts), axis=1).tobytes()])], names=["block", "bits"])
+
+            for batch in batches:
+                for block, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                    if block != current:
+                        if current >= 0:
+                            yield done()
+                        current = block
+                        counts[:] = 0
+                    counts += np.bincount(np.frombuffer(cells, dtype=np.uint16), minlength=1 << 16)
+            if current >= 0:
+                yield done()
+
+        maps = np.zeros((len(wanted(np.zeros(1))), 1 << (self.bits - 16), (1 << 16) // 8), dtype=np.uint8)
+        spread = packed.repartition("block").sortWithinPartitions("block")
+        for row in spread.mapInArrow(count, "block int, bits binary").toLocalIterator():
+            maps[:, row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8).reshape(len(maps), -1)
+        self.maps = maps.reshape(len(maps), -1)
+        return self
+
+    def has(self, keys: np.ndarray, number: int = 0) -> np.ndarray:
+        """Whether the cells of the keys are set in one of the maps."""
+        cells = keys >> np.uint64(64 - self.bits)
+        return (self.maps[number][cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7)).astype(np.uint8))) & 1 != 0
+
+
+def _frequencies(sets: DataFrame) -> _Cells:
+    """Cells of frequent shingles, and cells with one shingle of one set."""
+    found = _Cells(int(sets.agg(F.sum("n_shingles")).first()[0] or 0))
 
-        for batch in batches:
-            for block, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if block != current:
-                    if current >= 0:
-                        yield done()
-                    current = block
-                    counts[:] = 0
-                counts += np.bincount(np.frombuffer(cells, dtype=np.uint16), minlength=1 << 16)
-        if current >= 0:
-            yield done()
-
-    bits = np.zeros((_BLOCKS, (1 << 16) // 8), dtype=np.uint8)
-    spread = keys.repartition("block").sortWithinPartitions("block")
-    for row in spread.mapInArrow(count, "block int, bits binary").toLocalIterator():
-        bits[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bits.reshape(-1)
-
-
-def _pack(cells: np.ndarray) -> pa.RecordBatch:
-    """Cells grouped by block."""
-    cells = np.sort(cells)
-    blocks, starts = np.unique(cells >> np.uint64(16), return_index=True)
-    data = (cells & np.uint64(0xFFFF)).astype(np.uint16)
-    return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array([d.tobytes() for d in np.split(data, starts[1:])], pa.binary())], names=["block", "cells"])
-
-
-def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the cells of the keys are set."""
-    cells = keys >> np.uint64(64 - CELL_BITS)
-    return (bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7)).astype(np.uint8))) & 1 != 0
-
-
-def _frequent_cells(texts: DataFrame, words: int) -> np.ndarray:
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for _, h in _sets(batches, words):
-            held.append(h >> np.uint64(64 - CELL_BITS))
-            size += len(h)
-            if size > 1_000_000:
-                yield _pack(np.concatenate(held))
-                held, size = [], 0
+        for batch in batches:
+            for h in _hashes(batch.column(0)):
+                held.append(h)
+                size += len(h)
+                if size > 5 * HELD:
+                    yield found.pack(np.concatenate(held))
+                    held, size = [], 0
         if size:
-            yield _pack(np.concatenate(held))
+            yield found.pack(np.concatenate(held))
+
+    return found.fill(sets.select("hashes").mapInArrow(cells, "block int, cells binary"), lambda counts: [counts >= FREQUENT + 2 * counts.mean(), counts == 1])
 
-    return _bitmap(texts.mapInArrow(cells, "block int, cells binary"), lambda counts: counts >= FREQUENT + 2 * counts.mean())
 
+def _signature_rows(sets: DataFrame, percent: int) -> DataFrame:
+    """Columns signature, node, rank, size and most.
 
-def _signature_rows(texts: DataFrame, words: int, percent: int, cells: np.ndarray) -> DataFrame:
-    """Columns signature, node and rank: a number that is lower the fewer rare shingles a set has."""
-    shared = texts.sparkSession.sparkContext.broadcast(cells)
+    ``rank`` is lower the fewer rare shingles a set has.  ``most`` is the greatest size of a similar set that shares frequent shingles only.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(_frequencies(sets))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, int, int]] = []
+        held: list[tuple[np.ndarray, int, int, int, int]] = []
         size = 0
 
         def batch() -> pa.RecordBatch:
-            counts = [len(f) for f, _, _ in held]
-            nodes, ranks = (np.repeat(np.array([h[k] for h in held], dtype=np.int64), counts) for k in (1, 2))
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f for f, _, _ in held]).view(np.int64)), pa.array(nodes), pa.array(ranks)], names=["signature", "node", "rank"])
-
-        for node, h in _sets(batches, words):
-            frequent = _has(shared.value, h)
-            found = signatures(h, frequent, percent)
-            if len(found):
-                rare = 1000 * int((~frequent).sum()) // len(h)
-                held.append((found, node, rare << 40 | node & (1 << 40) - 1))
-                size += len(found)
-            if size > 200_000:
-                yield batch()
-                held, size = [], 0
+            counts = [len(f[0]) for f in held]
+            others = [pa.array(np.repeat(np.array([f[k] for f in held], dtype=np.int64), counts)) for k in range(1, 5)]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[0] for f in held]).view(np.int64)), *others], names=["signature", "node", "rank", "size", "most"])
+
+        for part in batches:
+            for node, h in zip(part.column(0).to_pylist(), _hashes(part.column(1)), strict=True):
+                frequent = shared.value.has(h)
+                found = signatures(h, frequent, percent, shared.value.has(h, 1))
+                if len(found):
+                    common = int(frequent.sum())
+                    rank = 1000 * (len(h) - common) // len(h) << 40 | node & (1 << 40) - 1
+                    held.append((found, node, rank, len(h), (100 + percent) * common // percent - len(h)))
+                    size += len(found)
+                if size > HELD:
+                    yield batch()
+                    held, size = [], 0
         if held:
             yield batch()
 
-    return texts.mapInArrow(rows, "signature long, node long, rank long")
+    return sets.select("node", "hashes").mapInArrow(rows, "signature long, node long, rank long, size long, most long")
 
 
 def _written(df: DataFrame) -> DataFrame:
     """``df`` as a table in the shared work folder."""
-    path = new_work_dir(df.sparkSession, "ngram-join")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, "ngram-join")
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b) whose sizes and sketches allow similar sets."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,35 +298,38 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             keep = [(100 + percent) * least_difference(p, q) <= (100 - percent) * n for n, p, q in zip(sizes, x, y, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    first = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("x"))
-    second = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("y"))
+    first = sets.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("x"))
+    second = sets.select(F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("y"))
     sized = pairs.distinct().join(first, "a").join(second, "b").filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
     return sized.select("a", "b", F.col("n") + F.col("m"), "x", "y").mapInArrow(bound, "a long, b long")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar."""
-    pairs = cut_lineage(_possible(pairs, nodes, percent))
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes (a, b) in ``pairs``, given in either order, whose sets are similar."""
+    first, second = pairs.columns
+    pairs = cut_lineage(_possible(pairs.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b")), sets, percent))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = _Cells(16 * needed.count())
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield _pack(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - CELL_BITS))
+                yield wanted.pack(_scramble(batch.column(0).to_numpy().view(np.uint64)))
 
-    wanted = texts.sparkSession.sparkContext.broadcast(_bitmap(needed.mapInArrow(cells, "block int, cells binary"), lambda counts: counts > 0))
+    shared = sets.sparkSession.sparkContext.broadcast(wanted.fill(needed.mapInArrow(cells, "block int, cells binary"), lambda counts: [counts > 0]))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, h in _sets(batches, words, wanted.value):
-            yield pa.RecordBatch.from_arrays([pa.array([node], pa.int64()), pa.array([h.tobytes()], pa.binary())], names=["node", "hashes"])
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.has(_scramble(batch.column(0).to_numpy().view(np.uint64)))))
 
-    found = _written(texts.mapInArrow(sets, "node long, hashes binary").join(needed, "node", "left_semi").dropDuplicates(["node"]))
+    # Only sets that are compared are moved.
+    found = sets.select("node", "hashes").mapInArrow(chosen, "node long, hashes binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                both = np.concatenate([np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y)])
+            for x, y in zip(_hashes(batch.column(2)), _hashes(batch.column(3)), strict=True):
+                both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
@@ -285,47 +340,59 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _band(size: Column) -> Column:
+    return F.floor(F.log(size.cast("double")) / math.log(BAND)).cast("int")
+
+
+def _apart(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (node, other) that share a signature, can be similar and are in different groups."""
+    placed = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    counts = placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
+    main = counts.groupBy("signature").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    placed = cut_lineage(placed.join(main.drop("groups"), "signature"))
+    few = placed.filter("component <> main").select("signature", "main", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "most")])
+
+    # Lists of rare shingles are short.
+    rare = few.filter("signature % 2 = 0").join(placed.drop("main"), "signature").filter("component <> other_component")
+
+    # A document meets others of the sizes that its frequent shingles allow: those outside its list's largest group there, and that
+    # group once, however many lists they share.
+    low, high = F.ceil(percent * F.col("other_size") / 100), F.least(F.floor(100 * F.col("other_size") / percent), "other_most")
+    wide = few.filter("signature % 2 <> 0").withColumns({"low": low, "high": high}).filter("low <= high")
+    wide = wide.withColumn("band", F.explode(F.sequence(_band(F.col("low")), _band(F.col("high")))))
+    fits = "size BETWEEN low AND high AND other_size <= most"
+    members = placed.filter("signature % 2 <> 0").select("component", "node", "size", "most").distinct().withColumn("band", _band(F.col("size")))
+    largest = wide.drop("signature", "other_component").distinct().join(members.withColumnRenamed("component", "main"), ["main", "band"]).filter(fits)
+    lists = placed.filter("signature % 2 <> 0 AND component <> main").drop("main").withColumn("band", _band(F.col("size")))
+    others = wide.join(lists, ["signature", "band"]).filter(fits).filter("component < other_component")
+    pairs = [df.select("node", F.col("other_node").alias("other")) for df in (rare, largest, others)]
+    return pairs[0].union(pairs[1]).union(pairs[2])
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """Columns id, node, n_shingles and group for every row of ``docs``; equal groups are linked."""
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
-    texts = docs.select(text_col)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column(1):
-                sequence = split_words(text.as_py())
-                h = shingles(sequence, words)
-                found.append((sequence_hash(sequence), len(h), parity_sketch(h)))
-            columns = [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "node", "n_shingles", "sketch"])
-
-    members = _written(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(identify, "id long, node long, n_shingles long, sketch binary"))
-    nodes = members.select("node", "n_shingles", "sketch").dropDuplicates(["node"])
-    rows = _written(_signature_rows(texts, words, percent, _frequent_cells(texts, words)))
+            found = pa.array([sequence_hash(split_words(text.as_py())) for text in batch.column(1)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["id", "node"])
+
+    members = _written(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(identify, "id long, node long"))
+    sets = _node_sets(docs.select(text_col), words)
+    rows = _written(_signature_rows(sets, percent))
     several = F.min("node") != F.max("node")
     ends = rows.groupBy("signature").agg(F.min_by("node", "rank").alias("low"), F.max("node").alias("high"), several.alias("several"))
-    rows = _written(rows.select("signature", "node").join(ends.filter("several").drop("several"), "signature"))
+    rows = _written(rows.drop("rank").join(ends.filter("several").drop("several"), "signature"))
 
     stars = rows.select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
-    links = cut_lineage(_verified(stars.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")), nodes, texts, words, percent))
-    groups = connected_components(links)
-
-    inner = rows.filter("node <> low AND node <> high").join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
-    counts = inner.groupBy("signature", "component").agg(F.countDistinct("node").alias("n"))
-    largest = counts.groupBy("signature").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("groups")).filter("groups > 1")
-    inner = cut_lineage(inner.join(largest, "signature").distinct())
-    few = inner.filter("component <> main").select("signature", F.col("node").alias("other"), F.col("component").alias("other_component"), "main")
-    # A document outside a list's largest group meets that group once, however many lists they share.
-    members_of = groups.select(F.col("component").alias("main"), "node").union(nodes.select("node", "node"))
-    largest = few.select("other", "main").distinct().join(members_of, "main").select("node", "other")
-    apart = few.select("signature", F.col("other").alias("node"), F.col("other_component").alias("component")).join(few, "signature")
-    rest = largest.union(apart.filter("component < other_component").select("node", "other"))
-    more = _verified(rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")), nodes, texts, words, percent)
+    links = cut_lineage(_verified(stars, sets, percent))
+    more = _verified(_apart(rows.drop("low", "high"), connected_components(links), percent), sets, percent)
     groups = connected_components(links.union(more))
 
-    return members.join(groups, "node", "left").select("id", "node", "n_shingles", F.coalesce("component", "node").alias("group"))
+    placed = sets.select("node", "n_shingles").join(groups, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("group"))
+    return members.join(placed, "node").select("id", "node", "n_shingles", "group")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
