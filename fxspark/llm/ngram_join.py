@@ -83,7 +83,8 @@ def shingles(found: list[bytes], words: int) -> np.ndarray:
     mixed = np.full(len(h) - width + 1, width, dtype=np.uint64)
     for k in range(width):
         mixed = _scramble(mixed + h[k : k + len(mixed)] + _MIX[0])
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
 def parity_sketch(h: np.ndarray) -> bytes:

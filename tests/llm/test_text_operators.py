@@ -109,6 +109,12 @@ def test_similar_sets_share_a_signature():
         assert least_difference(parity_sketch(source), parity_sketch(other)) <= len(source) + len(other) - 2 * overlap
         if 100 * overlap >= 80 * (len(source) + len(other) - overlap) and not np.array_equal(source, other):
             a, b = (signatures(s, np.isin(s, common), 80) for s in (source, other))
+            shared = np.intersect1d(a, b)
+            assert len(shared)
+            # Sets that share combinations only have no rare shingle in common.
+            assert (shared % 2 == 0).any() or np.isin(np.intersect1d(source, other), common).all()
+            lone = [np.isin(s, t, invert=True) & ~np.isin(s, common) for s, t in ((source, other), (other, source))]
+            a, b = (signatures(s, np.isin(s, common), 80, alone) for s, alone in zip((source, other), lone, strict=True))
             assert len(np.intersect1d(a, b))
     for size in (1, 2, 3, 5, 6, 40):
         for percent in (80, 100):
@@ -140,6 +146,26 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert near_duplicate_groups(_docs(spark, [])).count() == 0
 
 
+def test_near_duplicate_groups_among_many_half_alike_texts(spark):
+    """Many copies just above and below the threshold, and texts put together from the same passages, equal all pairs of plain word tuples."""
+    rng = random.Random(23)
+    source, passages = _words(rng, 160), [_words(rng, 30) for _ in range(6)]
+    texts = []
+    for i in range(160):
+        copy = list(source[: rng.randint(135, 160)])
+        for _ in range(rng.randint(0, 5)):
+            copy[rng.randrange(len(copy))] = f"changed{i}x{rng.random()}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(w for p in rng.sample(passages, rng.randint(2, 6)) for w in p) for _ in range(120)]
+    words = [t.lower().split() for t in texts]
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in words]
+    linked = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    expected = _groups(linked, range(len(sets)))
+    assert 3 < len(set(expected.values())) < len(sets) - 3
+    found = near_duplicate_groups(_docs(spark, [(i, t, None) for i, t in enumerate(texts)]), words=4, percent=85).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in found} == {i: (expected[i], len(s)) for i, s in enumerate(sets)}
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((6, 16))
