@@ -398,3 +398,8 @@ def currency_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_history.rate_periods(*_log(spark, tables_dir), _outcomes(spark, tables_dir))
+
+
+def daily_reference_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    codes = [code for code, _ in target_list(read_tracked(spark, tables_dir))]
+    return rate_history.daily_reference_rates(*_log(spark, tables_dir), _outcomes(spark, tables_dir), codes)

@@ -6,7 +6,7 @@ A handful of currencies hold the whole history, so nothing here is ordered per c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.times import minute_of
@@ -43,6 +43,13 @@ def payments_in_usd(payments: DataFrame, requests: DataFrame, responses: DataFra
     return valued.select(*columns, (F.col("amount") / F.col("rate").cast("double")).alias("usd_amount"))
 
 
+def _observations(requests: DataFrame, responses: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every rate of the stored history and of new polls that has a currency and a moment ``at``."""
+    old = successful_rates(requests, responses).select("currency_code", "rate", F.col("rate_timestamp").alias("at"))
+    new = responses_from_outcomes(outcomes).select("currency_code", "rate", F.col("timestamp").alias("at"))
+    return old.unionByName(new).where("currency_code IS NOT NULL AND rate IS NOT NULL AND at IS NOT NULL")
+
+
 def rate_periods(requests: DataFrame, responses: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per stretch of time in which a currency's rate did not change, over the stored history and new polls.
 
@@ -50,9 +57,7 @@ def rate_periods(requests: DataFrame, responses: DataFrame, outcomes: DataFrame)
     ``valid_from``, to the first observation of the next rate, ``valid_to``, NULL for the last one; a pause in the feed does not end it.
     ``observations`` counts its distinct moments.  Of several rates at one moment the greatest counts.
     """
-    old = successful_rates(requests, responses).select("currency_code", "rate", F.col("rate_timestamp").alias("at"))
-    new = responses_from_outcomes(outcomes).select("currency_code", "rate", F.col("timestamp").alias("at"))
-    seen = old.unionByName(new).where("currency_code IS NOT NULL AND rate IS NOT NULL AND at IS NOT NULL")
+    seen = _observations(requests, responses, outcomes)
     seen = seen.groupBy("currency_code", "at").agg(F.max("rate").alias("rate"))
 
     changes = previous_rows(seen, ["currency_code"], ["at"], ["rate"], [minute_of(F.col("at"))])
@@ -63,3 +68,25 @@ def rate_periods(requests: DataFrame, responses: DataFrame, outcomes: DataFrame)
     following = previous_rows(periods, ["currency_code"], ["valid_from"], [], [minute_of(F.col("valid_from"))])
     ends = following.where(F.col("prev_valid_from").isNotNull()).select("currency_code", F.col("prev_valid_from").alias("valid_from"), F.col("valid_from").alias("valid_to"))
     return periods.join(ends, ["currency_code", "valid_from"], "left").select("currency_code", "rate", "valid_from", "valid_to", "observations")
+
+
+def daily_reference_rates(requests: DataFrame, responses: DataFrame, outcomes: DataFrame, currencies: list[str]) -> DataFrame:
+    """One closing rate per calendar date and ordered pair of different currencies, USD included, without gaps.
+
+    A currency closes at its latest rate of the date, or else of the nearest earlier date that has one; of several at one
+    moment the greatest counts.  Rates up to 0 and the greatest that the column can hold don't count.  ``observed_on`` is the
+    earlier date of the rates used.  Windows run over one row per currency and date, which the calendar bounds.
+    """
+    usable = _observations(requests, responses, outcomes).where(F.col("currency_code").isin(currencies) & (F.col("currency_code") != "USD"))
+    usable = usable.where("rate > 0 AND rate < 99999999.99999999").withColumn("date", F.to_date("at"))
+    closing = usable.groupBy("currency_code", "date").agg(F.max(F.struct("at", "rate")).alias("last"))
+    last_day = closing.agg(F.max("date").alias("last_day"))
+    following = F.lead("date").over(Window.partitionBy("currency_code").orderBy("date"))
+    until = F.coalesce(F.date_sub("following", 1), "last_day")
+    days = closing.withColumn("following", following).join(F.broadcast(last_day)).select(
+        F.explode(F.sequence("date", until)).alias("date"), "currency_code", F.col("last.rate").cast("double").alias("rate"), F.col("date").alias("seen_on"))
+    dollars = days.select("date").distinct().select("date", F.lit("USD").alias("currency_code"), F.lit(1.0).alias("rate"), F.lit(None).cast("date").alias("seen_on"))
+    rates = days.unionByName(dollars)
+    base = rates.select("date", F.col("currency_code").alias("base_currency"), F.col("rate").alias("base_rate"), F.col("seen_on").alias("base_seen"))
+    pairs = base.join(rates.withColumnRenamed("currency_code", "quote_currency"), "date").where("base_currency <> quote_currency")
+    return pairs.select("date", "base_currency", "quote_currency", (F.col("rate") / F.col("base_rate")).alias("rate"), F.least("base_seen", "seen_on").alias("observed_on"))

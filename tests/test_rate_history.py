@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from fxspark.operators.polls import poll_outcomes
 from fxspark.plans.analytics import successful_rates
-from fxspark.plans.rate_history import payments_in_usd, rate_periods
+from fxspark.plans.rate_history import daily_reference_rates, payments_in_usd, rate_periods
 from fxspark.schemas import POLLS_SCHEMA, REQUESTS_SCHEMA, RESPONSES_SCHEMA
 from tests.compare import assert_same_rows
 
@@ -70,3 +70,21 @@ def test_periods_cover_the_history_without_gaps(spark, odd_dir):
     assert_same_rows(rate_periods(requests, responses, outcomes).collect(), [tuple(r) for r in want])
     nothing = poll_outcomes(spark.createDataFrame([], POLLS_SCHEMA), [("EUR", 1)])
     assert rate_periods(requests.limit(0), responses.limit(0), nothing).count() == 0
+
+
+def test_every_date_has_a_closing_rate_for_every_pair(spark):
+    rng = random.Random(5)
+    rates = [(i, q, c, r, t + dt.timedelta(days=rng.choice([0, 1, 4, 9]))) for i, q, c, r, t in _random_rates(rng, 60)]
+    rates += [(900, 1, "JPY", "0", START + dt.timedelta(days=12)), (901, 1, "EUR", "99999999.99999999", START + dt.timedelta(days=12))]
+    nothing = poll_outcomes(spark.createDataFrame([], POLLS_SCHEMA), [("EUR", 1)])
+    usable = [(t, Decimal(r), c) for _, q, c, r, t in rates if q == 1 and c in ("EUR", "JPY") and 0 < Decimal(r) < 99999999]
+    day, want = min(usable)[0].date(), []
+    while day <= max(usable)[0].date():
+        close = {c: max((t, r) for t, r, d in usable if d == c and t.date() <= day) for c in ("EUR", "JPY") if any(d == c and t.date() <= day for t, _, d in usable)}
+        known = {c: (float(r), t.date()) for c, (t, r) in close.items()} | {"USD": (1.0, None)}
+        for a, (x, seen) in known.items():
+            want += [(day, a, b, y / x, min(d for d in (seen, other) if d)) for b, (y, other) in known.items() if a != b]
+        day += dt.timedelta(days=1)
+    requests, responses = _tables(spark, rates)
+    assert_same_rows(daily_reference_rates(requests, responses, nothing, ["EUR", "JPY"]).collect(), want)
+    assert daily_reference_rates(requests.limit(0), responses.limit(0), nothing, ["EUR"]).count() == 0
