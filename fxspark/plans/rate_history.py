@@ -15,19 +15,27 @@ from fxspark.plans.analytics import successful_rates
 from fxspark.plans.sequence import carry_forward, previous_rows
 
 
+def best_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The rate that counts at each moment: ``currency_code, rate_time, rate``.
+
+    Successful rates above 0 with a time count; of several at one moment, the one with the greatest id, then the greatest.
+    """
+    usable = successful_rates(requests, responses).where("rate > 0 AND rate_timestamp IS NOT NULL AND currency_code IS NOT NULL")
+    best = usable.groupBy("currency_code", F.col("rate_timestamp").alias("rate_time")).agg(F.max(F.struct("res_id", "rate")).alias("best"))
+    return best.select("currency_code", "rate_time", F.col("best.rate").alias("rate"))
+
+
 def payments_in_usd(payments: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each payment with its value in USD at the newest successful rate that was not later than the payment.
 
     ``payments`` has ``payment_id, paid_at, currency_code, amount``.  Adds ``rate`` (units per USD), ``rate_time`` and
-    ``usd_amount``, NULL where the currency had no rate yet.  Rates that are not above 0 or have no time don't count; of
-    several at one moment, the one with the greatest id counts, then the greatest.
+    ``usd_amount``, NULL where the currency had no rate yet.  See ``best_rates`` for the rates that count.
 
     Only the distinct moments of each currency are matched with rates, so millions of payments booked at one moment cost
     the match one row.
     """
-    usable = successful_rates(requests, responses).where("rate > 0 AND rate_timestamp IS NOT NULL AND currency_code IS NOT NULL")
-    best = usable.groupBy("currency_code", F.col("rate_timestamp").alias("at")).agg(F.max(F.struct("res_id", "rate")).alias("best"))
-    quotes = best.select("currency_code", "at", F.lit(False).alias("is_payment"), F.struct(F.col("best.rate").alias("rate"), F.col("at").alias("rate_time")).alias("quote"))
+    best = best_rates(requests, responses)
+    quotes = best.select("currency_code", F.col("rate_time").alias("at"), F.lit(False).alias("is_payment"), F.struct("rate", "rate_time").alias("quote"))
 
     complete = F.col("currency_code").isNotNull() & F.col("paid_at").isNotNull()
     dated = payments.where(complete)
