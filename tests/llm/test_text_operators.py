@@ -182,6 +182,19 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert all(r.n_links == 0 and r.kept and r.component_id == r.vec_id for r in found if r.vec_id >= 900)
 
 
+def test_near_duplicate_vectors_in_large_groups(spark):
+    """A group larger than a block keeps all its links; the lengths of vectors, however great, don't matter."""
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((3, 1, 8)) + 0.25 * rng.standard_normal((3, 200, 8))
+    unit = vectors.reshape(600, 8) / np.linalg.norm(vectors.reshape(600, 8), axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.93) & ~np.eye(600, dtype=bool)
+    groups = _groups(zip(*np.nonzero(close), strict=True), range(600))
+    rows = spark.createDataFrame([(i, (v * 10.0 ** rng.integers(-200, 200)).tolist(), 7) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(rows, block=8 * 50).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (int(close[i].sum()), groups[i]) for i in range(600)}
+    assert near_duplicate_vectors(rows.limit(0)).count() == 0
+
+
 def test_near_duplicate_vectors_in_a_crowded_label(spark):
     """Pairs are found among vectors that all point much the same way, also across blocks."""
     rng = np.random.default_rng(6)
