@@ -72,7 +72,10 @@ def fit_chain(texts: Sequence[str | None], labels: np.ndarray, categories: Seque
         models.append(fit(rows, target, before, **_SETTINGS) if len(rows) else Model(*_blank(column)))
         thresholds.append(_threshold(unseen, target))
         before = np.column_stack([before, unseen])
-    return Chain(list(categories), models, thresholds)
+    chain = Chain(list(categories), models, thresholds)
+    # Texts in which the models know no word all score like the empty text; that must not be enough to count as a category.
+    chain.thresholds = [max(t, p + 0.01) for t, p in zip(thresholds, chain.probabilities(""), strict=True)]
+    return chain
 
 
 def _blank(width: int) -> tuple[np.ndarray, np.ndarray, float]:
