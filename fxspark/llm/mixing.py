@@ -110,9 +110,11 @@ def mixed_documents(docs: DataFrame, weights: Column, id_col: str = "doc_id", te
     words add nothing to a budget and are left out.
     """
     taken = mix(docs, weights, id_col=id_col, text_col=text_col, source_col=source_col).filter("size > 0")
-    copies = taken.select(F.col(id_col).alias("taken_id"), F.col("text_hash").alias("taken_hash"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    copies = taken.select(F.struct(F.col(id_col).alias("id"), F.col("text_hash").alias("hash")).alias("taken_key"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     # Equal rows share their hash: their copies are added up and given to one of them.
-    copies = copies.groupBy("taken_id", "taken_hash").agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0")
-    rows = packed(docs, id=F.col(id_col), hash=F.xxhash64(id_col, text_col)).dropDuplicates(["id", "hash"])
-    joined = rows.join(copies, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("hash") == F.col("taken_hash")))
+    copies = copies.groupBy("taken_key").agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0")
+    # One key column, which is never null itself, serves both steps: whole rows are shuffled once.
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("hash"))
+    rows = packed(docs, key=key).dropDuplicates(["key"])
+    joined = rows.join(copies, F.col("key") == F.col("taken_key"))
     return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -242,6 +242,26 @@ def test_mix_meets_its_budgets(spark):
     assert mix(_docs(spark, []), weights).count() == 0
 
 
+def test_mixed_documents_shuffle_whole_rows_once(spark):
+    """Equal rows and rows without an id are taken as often as the mix says, and texts move once."""
+    rows = [(None, "no id here", "a"), (1, "one two", "a"), (1, "one two", "a"), (2, "three four five", "a")]
+    docs, threshold = _docs(spark, rows), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mixed_documents(docs, F.lit(1))
+        found = Counter(tuple(r) for r in mixed.collect())
+        plan = mixed._jdf.queryExecution().sparkPlan().toString(), mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    taken = Counter()
+    for r in mix(docs, F.lit(1)).collect():
+        taken[r.doc_id] += int(r.taken / r.size + 0.5)
+    assert {row[0]: n for row, n in found.items()} == {k: n for k, n in taken.items() if n}
+    initial = plan[1].split("Initial Plan")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\((key|taken_key)", initial)) == 2, initial
+    assert "coalesce(id" not in initial
+
+
 def _small_vocabulary() -> Vocabulary:
     pieces = ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "é", "▁▁", "ca"]
     scores = np.array([-3, -2, -2, -2, -4, -4, -6, -5, -6, -1, -6, -3], dtype=np.float64)
