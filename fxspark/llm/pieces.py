@@ -118,17 +118,23 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     return decode(ids)
 
 
+def checked_groups(coder: PieceEncoder, texts: pa.Array) -> Iterator[pa.StructArray]:
+    """Piece ids of ``texts`` and whether they decode to the same text, one array for each group of texts."""
+    for group in text_groups(t.as_py() for t in texts):
+        found = list(coder.encode(group))
+        same = [ids is None or coder.decode(ids.tolist()) == source for source, ids in zip(group, found, strict=True)]
+        yield pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(same, pa.bool_())], names=["piece_ids", "same_text"])
+
+
 def encode_and_check(text: Column, model_file: str) -> Column:
-    """Struct of the text's piece ids and whether decoding them gives the text back."""
+    """Struct of the text's piece ids and whether decoding them gives the text back.
 
-    @F.pandas_udf("piece_ids array<int>, same_text boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        coder = encoder(model_file)
-        ids, same = [], []
-        for group in text_groups(texts):
-            for source, found in zip(group, coder.encode(group), strict=True):
-                ids.append(found)
-                same.append(found is None or coder.decode(found.tolist()) == source)
-        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype="object"), "same_text": pd.Series(same, dtype="bool")})
+    Results leave a task group by group, as in ``encode_texts``.
+    """
+
+    @F.arrow_udf("piece_ids array<int>, same_text boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from checked_groups(encoder(model_file), batch)
 
     return encode(text)

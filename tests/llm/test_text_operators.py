@@ -12,6 +12,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,12 +23,12 @@ from fxspark.llm.exact_dedup import exact_duplicates, grow_directory, keep_one_c
 from fxspark.llm.linear import features, fit
 from fxspark.llm.mixing import mix, mixed_documents
 from fxspark.llm.ngram_join import keep_one_of_each_group, least_difference, near_duplicate_groups, parity_sketch, shingles, signatures, split_words
-from fxspark.llm.pieces import PieceEncoder, decode_pieces, encode_and_check, encode_texts
+from fxspark.llm.pieces import PieceEncoder, checked_groups, decode_pieces, encode_and_check, encode_texts
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import TokenCounter, token_count
 from fxspark.llm.token_files import open_block, read_tokens, write_token_files
 from fxspark.llm.toxicity import Chain, toxicity_scores, train_toxicity, without_category
-from fxspark.llm.unigram import Vocabulary
+from fxspark.llm.unigram import Vocabulary, load_vocabulary
 from fxspark.llm.wavelet import WaveletMatrix
 
 DOCS = "doc_id long, text string, source string"
@@ -288,6 +289,14 @@ def test_segmentation_matches_plain_viterbi():
         assert encoder.decode(ids) == text
 
 
+def test_checked_pieces_leave_in_groups(tokenizer_dir):
+    """The ids of a large batch are never held all at once."""
+    texts = pa.array(["some words " * 3000, None, "", "more words " * 6000, "end"])
+    groups = list(checked_groups(PieceEncoder(load_vocabulary(f"{tokenizer_dir}/piece_bpe_32k.model")), pa.concat_arrays([texts, texts])))
+    assert len(groups) == 2
+    assert [x for g in groups for x in g.field("same_text").to_pylist()] == [True] * 10
+
+
 def test_pieces_round_trip_in_spark(spark, tokenizer_dir):
     model = f"{tokenizer_dir}/piece_bpe_32k.model"
     docs = _docs(spark, [(i, t, None) for i, t in enumerate(ODD_TEXTS)])
