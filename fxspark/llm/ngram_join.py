@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fxspark.llm.components import connected_components
-from fxspark.llm.frames import cut_lineage, packed, written
+from fxspark.llm.frames import cut_lineage, frugal_steps, packed, written
 
 #: Frequency cells: 2 to a power between these; they are counted in blocks of 65,536.
 LEAST_CELL_BITS, MOST_CELL_BITS = 20, 28
@@ -149,7 +149,21 @@ def signatures(h: np.ndarray, frequent: np.ndarray, percent: int, alone: np.ndar
 
 
 def _node_sets(texts: DataFrame, words: int) -> DataFrame:
-    """Every different word sequence once: columns node, n_shingles, sketch and hashes."""
+    """Every different word sequence once: columns node, n_shingles, sketch and hashes.
+
+    Texts are moved to find equal ones, since they take less room than their hashes.
+    """
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            new: dict[int, int] = {}
+            for place, text in enumerate(batch.column(0)):
+                node = sequence_hash(split_words(text.as_py()))
+                if node not in seen:
+                    seen.add(node)
+                    new[node] = place
+            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), batch.column(0).take(pa.array(list(new.values()), pa.int64()))], names=["node", "text"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -161,21 +175,20 @@ def _node_sets(texts: DataFrame, words: int) -> DataFrame:
             columns = [pa.array([n for n, _ in held], pa.int64()), pa.array([len(h) for h in sets], pa.int64()), pa.array(map(parity_sketch, sets), pa.binary()), pa.array([h.tobytes() for h in sets], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, names=["node", "n_shingles", "sketch", "hashes"])
 
-        for texts in batches:
-            for text in texts.column(0):
-                found = split_words(text.as_py())
-                node = sequence_hash(found)
+        for part in batches:
+            for node, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
                 if node not in seen:
                     seen.add(node)
-                    held.append((node, shingles(found, words)))
-                    size += len(found) + 1
+                    held.append((node, shingles(split_words(text.as_py()), words)))
+                    size += len(held[-1][1]) + 1
                 if size > HELD:
                     yield batch()
                     held, size = [], 0
         if held:
             yield batch()
 
-    return _written(texts.mapInArrow(rows, "node long, n_shingles long, sketch binary, hashes binary").dropDuplicates(["node"]))
+    spread = texts.mapInArrow(different, "node long, text string").repartition("node")
+    return _written(spread.mapInArrow(rows, "node long, n_shingles long, sketch binary, hashes binary"))
 
 
 def _hashes(column: pa.Array) -> Iterator[np.ndarray]:
@@ -380,17 +393,18 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
             found = pa.array([sequence_hash(split_words(text.as_py())) for text in batch.column(1)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["id", "node"])
 
-    members = _written(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(identify, "id long, node long"))
-    sets = _node_sets(docs.select(text_col), words)
-    rows = _written(_signature_rows(sets, percent))
-    several = F.min("node") != F.max("node")
-    ends = rows.groupBy("signature").agg(F.min_by("node", "rank").alias("low"), F.max("node").alias("high"), several.alias("several"))
-    rows = _written(rows.drop("rank").join(ends.filter("several").drop("several"), "signature"))
-
-    stars = rows.select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
-    links = cut_lineage(_verified(stars, sets, percent))
-    more = _verified(_apart(rows.drop("low", "high"), connected_components(links), percent), sets, percent)
-    groups = connected_components(links.union(more))
+    with frugal_steps(docs.sparkSession):
+        members = _written(docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(identify, "id long, node long"))
+        sets = _node_sets(docs.select(text_col), words)
+        rows = _written(_signature_rows(sets, percent))
+        several = F.min("node") != F.max("node")
+        ends = rows.groupBy("signature").agg(F.min_by("node", "rank").alias("low"), F.max("node").alias("high"), several.alias("several"))
+        rows = _written(rows.drop("rank").join(ends.filter("several").drop("several"), "signature"))
+
+        stars = rows.select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
+        links = cut_lineage(_verified(stars, sets, percent))
+        more = _verified(_apart(rows.drop("low", "high"), connected_components(links), percent), sets, percent)
+        groups = connected_components(links.union(more))
 
     placed = sets.select("node", "n_shingles").join(groups, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("group"))
     return members.join(placed, "node").select("id", "node", "n_shingles", "group")

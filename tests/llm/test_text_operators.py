@@ -20,9 +20,10 @@ from fxspark.llm.chat import render_views
 from fxspark.llm.components import connected_components
 from fxspark.llm.embedding_dedup import near_duplicate_vectors
 from fxspark.llm.exact_dedup import exact_duplicates, grow_directory, keep_one_copy
+from fxspark.llm.frames import frugal_steps, written
 from fxspark.llm.linear import features, fit
 from fxspark.llm.mixing import mix, mixed_documents
-from fxspark.llm.ngram_join import keep_one_of_each_group, least_difference, near_duplicate_groups, parity_sketch, shingles, signatures, split_words
+from fxspark.llm.ngram_join import _node_sets, keep_one_of_each_group, least_difference, near_duplicate_groups, parity_sketch, shingles, signatures, split_words
 from fxspark.llm.pieces import PieceEncoder, checked_groups, decode_pieces, encode_and_check, encode_texts
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import TokenCounter, token_count
@@ -167,6 +168,29 @@ def test_near_duplicate_groups_among_many_half_alike_texts(spark):
     assert {r.doc_id: (r.component_id, r.n_shingles) for r in found} == {i: (expected[i], len(s)) for i, s in enumerate(sets)}
 
 
+def test_word_sets_are_stored_in_small_batches_without_leftovers(spark):
+    """Workers get a few MB of long texts at a time, and no shuffle files stay behind."""
+
+    def shuffles() -> set[str]:
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return set(re.findall(r"shuffle_\d+", blocks.mkString(" ")))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 4000, 1, 2).select(F.concat(F.lit("same words " * 400), (F.col("id") % 7).cast("string")).alias("text"))
+    key, before = "spark.sql.execution.arrow.maxBytesPerBatch", shuffles()
+    outside = spark.conf.get(key)
+    with frugal_steps(spark):
+        assert _node_sets(texts, 4).count() == 7
+        largest = written(texts.mapInArrow(sizes, "size long"), "batch-sizes").agg(F.max("size")).first()[0]
+        written(texts.distinct(), "different-texts")
+        assert shuffles() <= before
+    assert largest < 6_000_000
+    assert spark.conf.get(key) == outside
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((6, 16))
