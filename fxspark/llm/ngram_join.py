@@ -234,7 +234,7 @@ class _Cells:
 
         maps = np.zeros((len(wanted(np.zeros(1))), 1 << (self.bits - 16), (1 << 16) // 8), dtype=np.uint8)
         spread = packed.repartition("block").sortWithinPartitions("block")
-        for row in spread.mapInArrow(count, "block int, bits binary").toLocalIterator():
+        for row in spread.mapInArrow(count, "block int, bits binary").collect():
             maps[:, row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8).reshape(len(maps), -1)
         self.maps = maps.reshape(len(maps), -1)
         return self

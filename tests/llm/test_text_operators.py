@@ -23,7 +23,7 @@ from fxspark.llm.exact_dedup import exact_duplicates, grow_directory, keep_one_c
 from fxspark.llm.frames import frugal_steps, written
 from fxspark.llm.linear import features, fit
 from fxspark.llm.mixing import mix, mixed_documents
-from fxspark.llm.ngram_join import _node_sets, keep_one_of_each_group, least_difference, near_duplicate_groups, parity_sketch, shingles, signatures, split_words
+from fxspark.llm.ngram_join import _frequencies, _node_sets, keep_one_of_each_group, least_difference, near_duplicate_groups, parity_sketch, shingles, signatures, split_words
 from fxspark.llm.pieces import PieceEncoder, checked_groups, decode_pieces, encode_and_check, encode_texts
 from fxspark.llm.quality import quality_score, train_quality
 from fxspark.llm.token_counts import TokenCounter, token_count
@@ -67,6 +67,46 @@ def test_components_match_union_find(spark):
     assert found == _groups(links, linked)
 
 
+def _jobs(spark, run) -> int:
+    """Number of Spark jobs that ``run`` starts when nothing merges its 60 shuffle partitions."""
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    group = f"jobs-{random.random()}"
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        spark.sparkContext.setJobGroup(group, "counted")
+        run()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_few_links_are_settled_without_rounds(spark):
+    path = [(i, i + 1) for i in range(300)]
+    links, found = spark.createDataFrame(path, "a long, b long").repartition(50), []
+    assert _jobs(spark, lambda: found.append(connected_components(links))) < 20
+    assert {r.component for r in found[0].collect()} == {0}
+
+
+def test_components_of_links_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("fxspark.llm.components.HELD_LINKS", 40)
+    rng = random.Random(8)
+    links = [(i, i + 1) for i in range(90)] + [(rng.randint(100, 300), rng.randint(100, 300)) for _ in range(120)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()}
+    assert found == _groups(links, {x for a, b in links for x in (a, b) if a != b})
+
+
+def test_frequent_shingles_are_counted_in_few_jobs(spark):
+    texts = spark.range(200).select(F.concat(F.lit("one two three four "), F.col("id").cast("string")).alias("text"))
+    sets, found = _node_sets(texts, 4), []
+    assert _jobs(spark, lambda: found.append(_frequencies(sets))) < 10
+    frequent = shingles(split_words("one two three four"), 4)
+    assert found[0].has(frequent).all() and not found[0].has(frequent, 1).any()
+
+
 def test_exact_duplicates_match_brute_force(spark):
     rows = [(i, t, None) for i, t in enumerate(ODD_TEXTS * 3)] + [(4, "Same text", None), (None, "a", None), (None, None, None)]
     found = exact_duplicates(_docs(spark, rows).repartition(4)).collect()
